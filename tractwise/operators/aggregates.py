@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 def pearson(x: str | Column, y: str | Column) -> tuple[Column, Column]:
     """(n, r) over rows where both are non-NULL; r is NULL for n < 2 or a constant side.
 
+    Constancy is tested exactly (least below greatest), not through the
+    variance, which rounding can leave slightly above zero.
+
     Built from the ``regr_*`` moments, which skip incomplete pairs and never
     divide by zero, and clamped to [-1, 1] against rounding.
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
     n = F.regr_count(y, x)
+    both = x.isNotNull() & y.isNotNull()
+    varies = ((F.min(F.when(both, x)) < F.max(F.when(both, x)))
+              & (F.min(F.when(both, y)) < F.max(F.when(both, y))))
     denom = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    r = F.when(n >= 2, F.try_divide(F.regr_sxy(y, x), F.when(denom > 0, denom)))
+    r = F.when((n >= 2) & varies, F.try_divide(F.regr_sxy(y, x), F.when(denom > 0, denom)))
     # greatest/least skip NULLs, so clamp only a present value.
     return n, F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
