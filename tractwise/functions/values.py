@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COUNT_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[0-9]+([.][0-9]+)?$"
 
 # Income codes the survey uses at the ends of its range: top code, bottom code.
 INCOME_TOP_CODE = "250,000+"
@@ -98,3 +98,26 @@ def share(part: str | Column, total: str | Column) -> Column:
 def above(c: str | Column, cut: float) -> Column:
     """1 when the value is strictly above the cut, else 0 (also for NULL)."""
     return F.when(col(c) > F.lit(cut), F.lit(1)).otherwise(F.lit(0))
+
+
+# The same checks as SQL text, for wide projections: one parsed expression per
+# output column costs one call into the JVM instead of one per sub-expression.
+
+def count_sql(c: str) -> str:
+    """SQL: the cell as bigint when it is a valid count, else NULL."""
+    return f"(CASE WHEN `{c}` RLIKE '{COUNT_PATTERN}' THEN try_cast(`{c}` AS BIGINT) END)"
+
+
+def valid_sql(c: str) -> str:
+    """SQL: true only for a valid count."""
+    return f"coalesce(`{c}` RLIKE '{COUNT_PATTERN}', false)"
+
+
+def valid_or_null_sql(c: str) -> str:
+    """SQL: true for NULL or a valid count."""
+    return f"(`{c}` IS NULL OR coalesce(`{c}` RLIKE '{COUNT_PATTERN}', false))"
+
+
+def share_sql(part: str, total: str) -> str:
+    """SQL: part / total as double, NULL for a zero or NULL total."""
+    return f"try_divide(CAST({part} AS DOUBLE), CAST({total} AS DOUBLE))"

@@ -53,3 +53,11 @@ def unpivot_measures(df: DataFrame, group_cols: list[str], measures: list[str],
              for m in measures]
     return (df.select(*group_cols, F.inline(F.array(*pairs)))
             .where(F.col("value").isNotNull()))
+
+
+def group_mean_all(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean of every numeric column per key, NULLs skipped (one aggregation)."""
+    numeric = [f.name for f in df.schema.fields if f.name not in keys
+               and f.dataType.typeName() in ("byte", "short", "integer", "long", "float",
+                                             "double", "decimal")]
+    return df.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in numeric])

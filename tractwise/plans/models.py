@@ -8,6 +8,7 @@ block-group key, so it does not change with partitioning or retries.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -232,73 +233,69 @@ def cluster_rows(clusters: DataFrame, labels: DataFrame, k: int = KMEANS_K) -> D
 
 def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS,
                             grid_x: str = "income_median", grid_y: str = "pop_tot",
-                            max_rounds: int = 40) -> DataFrame:
+                            target: int = 64, growth: int = 4, max_rounds: int = 40) -> DataFrame:
     """Exact k-NN majority vote of a binary label, by grid search with a distance check.
 
     Training rows are bucketed on a square grid over two features.  A test row
     compares only with training rows in the 3 x 3 cells around it; its answer
     is final once its k-th distance is below the distance to the edge of that
-    block, because every unseen row is farther than that edge.  Unfinished rows
-    retry with cells twice as wide.  Work per round is test rows x nearby
-    training rows, never all pairs.  Distance ties go to the smaller key.
+    block, because every unseen row is farther than that edge, or once the
+    block holds every training row.  Unfinished rows retry with cells
+    ``growth`` times wider.  The first cell width gives about ``target``
+    training rows per block at the average density.  Work per round is test
+    rows x nearby training rows, never all pairs.  Distance ties go to the
+    smaller key.
     """
-    spark = train.sparkSession
     feats = list(features)
     bounds = train.agg(F.min(grid_x), F.max(grid_x), F.min(grid_y), F.max(grid_y),
                        F.count(F.lit(1))).first()
     x0, x1, y0, y1, n_train = [float(v) if v is not None else 0.0 for v in bounds]
-    span = max(x1 - x0, y1 - y0, 1e-9)
-    cell = max(span / max(n_train, 1) ** 0.5, 1e-9)
+    sx, sy = max(x1 - x0, 1e-9), max(y1 - y0, 1e-9)
+    cell = max((target * sx * sy / (9.0 * max(n_train, 1.0))) ** 0.5, 1e-9)
+    xi, yi = feats.index(grid_x), feats.index(grid_y)
     tr = train.select(F.col("blockgroup").alias("_tk"), F.col("actual").alias("_tl"),
                       *[F.col(c).cast("double").alias(f"_t{i}") for i, c in enumerate(feats)])
-    pending = materialize(test.select("blockgroup", "actual",
-                                      *[F.col(c).cast("double").alias(f"_q{i}")
-                                        for i, c in enumerate(feats)]))
-    xi, yi = feats.index(grid_x), feats.index(grid_y)
+    query_cols = ["blockgroup", "actual"] + [f"_q{i}" for i in range(len(feats))]
+    pending = test.select("blockgroup", "actual",
+                          *[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(feats)])
+    offsets = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})"
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    d2 = " + ".join(f"pow(_q{i} - _t{i}, 2)" for i in range(len(feats)))
     done = []
     for _ in range(max_rounds):
-        trc = tr.select("*", F.floor(F.col(f"_t{xi}") / cell).alias("_cx"),
-                        F.floor(F.col(f"_t{yi}") / cell).alias("_cy"))
-        qc = pending.select("*", F.floor(F.col(f"_q{xi}") / cell).alias("_qx"),
-                            F.floor(F.col(f"_q{yi}") / cell).alias("_qy"))
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                            for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-        probes = qc.select("*", F.inline(offsets)).select(
-            "*", (F.col("_qx") + F.col("dx")).alias("_cx"), (F.col("_qy") + F.col("dy")).alias("_cy"))
-        pairs = probes.join(trc, ["_cx", "_cy"])
-        d2 = sum((F.col(f"_q{i}") - F.col(f"_t{i}")) ** 2 for i in range(len(feats)))
-        ranked = pairs.select("blockgroup", "actual", "_qx", "_qy", f"_q{xi}", f"_q{yi}",
-                              "_tk", "_tl", d2.alias("_d2"))
+        trc = tr.selectExpr("*", f"floor(_t{xi} / {cell!r}) AS _cx",
+                            f"floor(_t{yi} / {cell!r}) AS _cy")
+        qc = pending.selectExpr("*", f"floor(_q{xi} / {cell!r}) AS _qx",
+                                f"floor(_q{yi} / {cell!r}) AS _qy")
+        probes = qc.selectExpr("*", f"inline(array({offsets}))").selectExpr(
+            "*", "_qx + dx AS _cx", "_qy + dy AS _cy")
+        ranked = probes.join(trc, ["_cx", "_cy"]).selectExpr(
+            "blockgroup", "_qx", "_qy", f"_q{xi}", f"_q{yi}", "_tk", "_tl", f"{d2} AS _d2")
         w = Window.partitionBy("blockgroup").orderBy("_d2", "_tk")
         top = (ranked.withColumn("_r", F.row_number().over(w))
                .withColumn("_seen", F.count(F.lit(1)).over(Window.partitionBy("blockgroup")))
                .where(F.col("_r") <= k))
         # Distance from the query to the edge of its searched 3 x 3 block.
-        edge = F.least(F.col(f"_q{xi}") - (F.col("_qx") - 1) * cell,
-                       (F.col("_qx") + 2) * cell - F.col(f"_q{xi}"),
-                       F.col(f"_q{yi}") - (F.col("_qy") - 1) * cell,
-                       (F.col("_qy") + 2) * cell - F.col(f"_q{yi}"))
-        votes = top.groupBy("blockgroup", "actual").agg(
+        edge = (f"least(_q{xi} - (_qx - 1) * {cell!r}, (_qx + 2) * {cell!r} - _q{xi}, "
+                f"_q{yi} - (_qy - 1) * {cell!r}, (_qy + 2) * {cell!r} - _q{yi})")
+        votes = top.groupBy("blockgroup").agg(
             F.count(F.lit(1)).alias("_m"), F.sum("_tl").alias("_pos"),
-            F.max("_d2").alias("_kth"), F.first(edge).alias("_edge"),
+            F.max("_d2").alias("_kth"), F.first(F.expr(edge)).alias("_edge"),
             F.first("_seen").alias("_seen"))
-        # Final when every training row was seen, or no unseen row can be nearer.
         final = (F.col("_seen") >= F.lit(int(n_train))) | (
             (F.col("_m") >= F.lit(min(k, int(n_train))))
             & (F.col("_kth") < F.col("_edge") * F.col("_edge")))
-        judged = materialize(votes.withColumn("_final", final))
-        done.append(judged.where("_final").select(
+        # Queries whose block held no training row stay pending.
+        state = materialize(pending.join(votes, "blockgroup", "left")
+                            .withColumn("_final", F.coalesce(final, F.lit(False))))
+        done.append(state.where("_final").select(
             "blockgroup", "actual",
             F.when(F.col("_pos") >= (k // 2 + 1), 1).otherwise(0).alias("predicted")))
-        unresolved = pending.join(judged.where("_final").select("blockgroup"), "blockgroup",
-                                  "left_anti")
-        pending = materialize(unresolved)
+        pending = state.where(~F.col("_final")).select(*query_cols)
         if pending.isEmpty():
             break
-        cell *= 2
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
+        cell *= growth
+    result = reduce(lambda a, b: a.unionByName(b), done)
     return result.select("blockgroup", F.col("actual").cast("int").alias("actual"),
                          F.col("predicted").cast("int").alias("predicted"))
 

@@ -8,13 +8,11 @@ shuffle keyed by area.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.values import (decode_median_income, is_decimal, share, to_count,
-                                        to_decimal, valid, valid_or_null)
+from tractwise.functions.values import (count_sql, decode_median_income, is_decimal,
+                                        share_sql, to_decimal, valid_or_null_sql, valid_sql)
 from tractwise.sources.survey import area_rows
 from tractwise.sources.tables import read_table
 
@@ -62,38 +60,34 @@ def _cell(n: int | str) -> str:
     return f"hd01_{n}" if isinstance(n, str) else f"hd01_vd{n:02d}"
 
 
-def _all(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions, F.lit(True))
-
-
-def _sum(columns: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, columns)
+def _all(conditions: list[str]) -> Column:
+    return F.expr(" AND ".join(conditions))
 
 
 def _income_area_rows(brackets: DataFrame, min_households: int) -> DataFrame:
-    rows = area_rows(brackets)
-    households = to_count("hd01_vd01")
-    ok = _all([valid("hd01_vd01"), households > F.lit(min_households)]
-              + [valid_or_null(_cell(code)) for code, _ in FINE_INCOME_BRACKETS])
-    return rows.where(ok)
+    ok = _all([valid_sql("hd01_vd01"), f"{count_sql('hd01_vd01')} > {min_households}"]
+              + [valid_or_null_sql(_cell(code)) for code, _ in FINE_INCOME_BRACKETS])
+    return area_rows(brackets).where(ok)
 
 
 def coarse_income_shares(brackets: DataFrame, min_households: int = MIN_HOUSEHOLDS) -> DataFrame:
-    """Five coarse income shares of households per area with more than ``min_households``."""
-    rows = _income_area_rows(brackets, min_households)
-    households = to_count("hd01_vd01")
-    shares = [share(_sum([to_count(_cell(c)) for c in codes]), households).alias(f"{name}_p")
+    """Five coarse income shares of households per area with more than ``min_households``.
+
+    A NULL bracket makes its bin NULL; an area with other invalid text drops.
+    """
+    households = count_sql("hd01_vd01")
+    shares = [f"{share_sql(' + '.join(count_sql(_cell(c)) for c in codes), households)} AS {name}_p"
               for name, codes in COARSE_INCOME_BINS]
-    return rows.select("blockgroup", *shares)
+    return _income_area_rows(brackets, min_households).selectExpr("blockgroup", *shares)
 
 
 def fine_income_shares(brackets: DataFrame, min_households: int = MIN_HOUSEHOLDS) -> DataFrame:
     """Each of the 16 income brackets as a share of households, with the household count."""
-    rows = _income_area_rows(brackets, min_households)
-    households = to_count("hd01_vd01")
-    shares = [share(to_count(_cell(code)), households).alias(f"{name}_p")
+    households = count_sql("hd01_vd01")
+    shares = [f"{share_sql(count_sql(_cell(code)), households)} AS {name}_p"
               for code, name in FINE_INCOME_BRACKETS]
-    return rows.select("blockgroup", households.alias("households"), *shares)
+    return _income_area_rows(brackets, min_households).selectExpr(
+        "blockgroup", f"{households} AS households", *shares)
 
 
 def clean_median_income(extract: DataFrame) -> DataFrame:
@@ -112,15 +106,15 @@ def clean_median_age(extract: DataFrame, cell: str = "hd01_vd02") -> DataFrame:
 def race_counts(extract: DataFrame) -> DataFrame:
     """The five race counts and the total population; areas with an invalid cell drop."""
     cells = [(name, f"hd01_{code}") for name, code in RACE_CELLS] + [("pop_tot", "hd01_vd01")]
-    return (area_rows(extract).where(_all([valid(c) for _, c in cells]))
-            .select("blockgroup", *[to_count(c).alias(name) for name, c in cells]))
+    return (area_rows(extract).where(_all([valid_sql(c) for _, c in cells]))
+            .selectExpr("blockgroup", *[f"{count_sql(c)} AS {name}" for name, c in cells]))
 
 
 def ethnicity_counts(extract: DataFrame) -> DataFrame:
     """Total population and the Hispanic or Latino count per area."""
-    return (area_rows(extract).where(valid("hd01_vd01") & valid("hd01_vd03"))
-            .select("blockgroup", to_count("hd01_vd01").alias("pop_tot"),
-                    to_count("hd01_vd03").alias("hispanic_latino")))
+    return (area_rows(extract).where(_all([valid_sql("hd01_vd01"), valid_sql("hd01_vd03")]))
+            .selectExpr("blockgroup", f"{count_sql('hd01_vd01')} AS pop_tot",
+                        f"{count_sql('hd01_vd03')} AS hispanic_latino"))
 
 
 def age_sex_shares(extract: DataFrame) -> DataFrame:
@@ -130,17 +124,16 @@ def age_sex_shares(extract: DataFrame) -> DataFrame:
     total gives NULL shares.
     """
     cells = list(range(3, 26)) + list(range(27, 50))
-    ok = _all([valid("hd01_vd01")] + [valid_or_null(_cell(n)) for n in cells])
-    total = to_count("hd01_vd01")
+    ok = _all([valid_sql("hd01_vd01")] + [valid_or_null_sql(_cell(n)) for n in cells])
+    total = count_sql("hd01_vd01")
 
-    def bin_sum(lo: int, hi: int) -> Column:
-        return _sum([F.coalesce(to_count(_cell(n)), F.lit(0).cast("bigint"))
-                     for n in range(lo, hi + 1)])
+    def bin_sum(lo: int, hi: int) -> str:
+        return " + ".join(f"coalesce({count_sql(_cell(n))}, 0)" for n in range(lo, hi + 1))
 
-    shares = ([share(bin_sum(lo, hi), total).alias(f"male_{b}_p") for b, lo, hi in AGE_BINS]
-              + [share(bin_sum(lo + FEMALE_OFFSET, hi + FEMALE_OFFSET), total)
-                 .alias(f"female_{b}_p") for b, lo, hi in AGE_BINS])
-    return area_rows(extract).where(ok).select("blockgroup", *shares)
+    shares = ([f"{share_sql(bin_sum(lo, hi), total)} AS male_{b}_p" for b, lo, hi in AGE_BINS]
+              + [f"{share_sql(bin_sum(lo + FEMALE_OFFSET, hi + FEMALE_OFFSET), total)} "
+                 f"AS female_{b}_p" for b, lo, hi in AGE_BINS])
+    return area_rows(extract).where(ok).selectExpr("blockgroup", *shares)
 
 
 def join_demographics(age_sex: DataFrame, race: DataFrame, income_median: DataFrame,

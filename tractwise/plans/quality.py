@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.brackets import bracket_label
 from tractwise.functions.values import COUNT_PATTERN, DECIMAL_PATTERN, pad_id
+from tractwise.operators.joins import align_on_key, prefix_columns
 from tractwise.session import new_run_dir
 from tractwise.sources.crosswalk import BLOCKGROUP_WIDTH, all_listed_blockgroups
-from tractwise.sources.survey import (KEY, cell_columns, cells_long, data_rows,
+from tractwise.sources.survey import (KEY, area_rows, cell_columns, cells_long, data_rows,
                                       description_rows)
 from tractwise.sources.tables import SURVEY_TABLES, read_table
 
@@ -162,6 +163,19 @@ def label_brackets(brackets: DataFrame) -> DataFrame:
                             bracket_label(F.col("column_name"), F.col("description")).alias("label"))
 
 
+def subject_columns(extracts: dict[str, DataFrame]) -> DataFrame:
+    """All extracts' clean areas side by side: one row per area, cells prefixed by table.
+
+    Areas missing from a table get NULL cells for it.  Geography text columns
+    are dropped; the area id is the shared key.
+    """
+    frames = {}
+    for name, df in extracts.items():
+        rows = area_rows(df).select("blockgroup", *cell_columns(df))
+        frames[name] = prefix_columns(rows, name, keep=["blockgroup"])
+    return align_on_key(frames, "blockgroup")
+
+
 # Jobs of (spark, base_dir).
 
 def annotated_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,18 +203,28 @@ def sentinel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return nonnumeric_tokens(_tables(spark, base_dir))
 
 
+def passed_survey_rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Each extract's stored rows that pass validation, unchanged, for later jobs."""
+    return {name: quarantine(df, name)[0] for name, df in _tables(spark, base_dir).items()}
+
+
 def survey_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the six extracts; write set-aside rows and the rows passed on; return the set-aside rows."""
+    """Validate the six extracts, write the set-aside rows as a table, and return it.
+
+    The rows that pass stay a lazy plan (``passed_survey_rows``), so they are
+    read once, by whichever job consumes them.
+    """
     out_dir = new_run_dir(spark, "survey_quarantine")
-    set_aside = []
-    for name, df in _tables(spark, base_dir).items():
-        passed, rejected = quarantine(df, name)
-        passed.write.mode("overwrite").parquet(f"{out_dir}/passed/{name}")
-        set_aside.append(rejected)
+    set_aside = [quarantine(df, name)[1] for name, df in _tables(spark, base_dir).items()]
     _union(set_aside).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def subject_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six extracts aligned per block group, every cell prefixed by its table."""
+    return subject_columns(_tables(spark, base_dir))
+
+
 def key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys per source and how many the sex-by-age extract also has."""
     return cover_keys(keys_by_source(spark, base_dir), read_table(spark, base_dir, REFERENCE_TABLE))

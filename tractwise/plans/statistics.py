@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.stats import chi2_sf
 from tractwise.functions.values import above
 from tractwise.operators.aggregates import unpivot_measures
 from tractwise.operators.density import kernel_density
+from tractwise.operators.joins import pair_by_rank
 from tractwise.operators.quantiles import approx_group_quantiles as sketch_quantiles
 from tractwise.operators.quantiles import exact_group_quantiles
 from tractwise.operators.resample import bootstrap_mean_intervals
@@ -40,13 +41,6 @@ def _measure(name: str) -> Column:
     return F.col(TIER) if name == "tier" else above(TIER, HAS_BROADBAND_CUT)
 
 
-def _first_rows(features: DataFrame, cohort_name: str, measure: Column, cap: int) -> DataFrame:
-    """The first ``cap`` cohort rows by key, numbered 1..; the cap bounds the window."""
-    head = cohort(features, cohort_name).select("blockgroup", measure.alias("_m")) \
-        .orderBy("blockgroup").limit(cap)
-    return head.select(F.row_number().over(Window.orderBy("blockgroup")).alias("_i"), "_m")
-
-
 def paired_chi_square(features: DataFrame, observed: str, expected: str, measure: str,
                       cap: int) -> DataFrame:
     """Σ (o - e)² / e over rows of two cohorts paired in key order, with its tail probability.
@@ -56,9 +50,10 @@ def paired_chi_square(features: DataFrame, observed: str, expected: str, measure
     did; ``cohort_association`` is the independence test it aimed at.
     """
     m = _measure(measure)
-    obs = _first_rows(features, observed, m, cap).withColumnRenamed("_m", "_o")
-    exp = _first_rows(features, expected, m, cap).withColumnRenamed("_m", "_e")
-    pairs = obs.join(exp, "_i")
+    obs = cohort(features, observed).select("blockgroup", m.alias("m"))
+    exp = cohort(features, expected).select("blockgroup", m.alias("m"))
+    pairs = pair_by_rank(obs, exp, "blockgroup", cap).select(
+        F.col("l_m").alias("_o"), F.col("r_m").alias("_e"))
     stats = pairs.agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count_if(F.col("_e") == 0).alias("_zeros"),

@@ -51,8 +51,7 @@ def _distinct_with_versions(extract: DataFrame) -> DataFrame:
 
 def consistent_rows(extract: DataFrame) -> DataFrame:
     """One row per area: exact repeats collapse, areas with conflicting rows drop out."""
-    return (_distinct_with_versions(extract).where(F.col("_versions") == 1)
-            .select(*extract.columns))
+    return _distinct_with_versions(extract).where(F.col("_versions") == 1).drop("_versions")
 
 
 def conflicting_areas(extract: DataFrame) -> DataFrame:
@@ -69,12 +68,14 @@ def area_rows(extract: DataFrame) -> DataFrame:
 def cells_long(extract: DataFrame, source_table: str) -> DataFrame:
     """Unpivot clean area rows to one row per (area, cell): raw estimate and margin text."""
     rows = area_rows(extract)
-    cells = sorted({c[len("hd01_"):] for c in estimate_columns(extract)})
-    pairs = [F.struct(F.lit(cell).alias("cell"),
-                      (F.col(f"hd01_{cell}") if f"hd01_{cell}" in extract.columns
-                       else F.lit(None).cast("string")).alias("estimate"),
-                      (F.col(f"hd02_{cell}") if f"hd02_{cell}" in extract.columns
-                       else F.lit(None).cast("string")).alias("moe"))
-             for cell in cells]
-    return rows.select(F.lit(source_table).alias("source_table"), "blockgroup",
-                       F.inline(F.array(*pairs)))
+    cells = sorted({c[len("hd01_"):] for c in cell_columns(extract)}
+                   | {c[len("hd02_"):] for c in cell_columns(extract)})
+
+    def part(prefix: str, cell: str) -> str:
+        name = f"{prefix}_{cell}"
+        return f"`{name}`" if name in extract.columns else "CAST(NULL AS STRING)"
+
+    structs = ", ".join(f"named_struct('cell', '{cell}', 'estimate', {part('hd01', cell)}, "
+                        f"'moe', {part('hd02', cell)})" for cell in cells)
+    return rows.selectExpr(f"'{source_table}' AS source_table", "blockgroup",
+                           f"inline(array({structs}))")

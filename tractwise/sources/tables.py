@@ -14,6 +14,17 @@ SURVEY_TABLES = (
 )
 
 
+_READERS: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; filters and projections push into the scan."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<base_dir>/<name>.parquet``; filters and projections push into the scan.
+
+    The reader is reused within a session, so a plan that names a table several
+    times resolves its schema once.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    key = (id(spark._jsparkSession), path)
+    if key not in _READERS:
+        _READERS[key] = spark.read.parquet(path)
+    return _READERS[key]
