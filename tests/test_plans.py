@@ -28,3 +28,19 @@ def test_feature_table_prunes_unused_tier_columns(spark, sf001):
 def test_address_parsing_is_arrow_batched(spark, sf001):
     text = plan(facilities.html_address_extract(spark, sf001))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+def test_demographic_joins_reuse_the_area_partitioning(spark, sf001):
+    from tractwise.plans import profiles
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                             "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(profiles.demographic_profile(spark, sf001))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = [line for line in text.splitlines() if "Exchange" in line]
+    # One shuffle per extract, keyed by area; the four joins add none.
+    assert len(exchanges) == 5 and all("geo_id2" in line for line in exchanges)

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import join_small
+
 GRID_POINTS = 100
 
 
@@ -31,8 +33,7 @@ def kernel_density(long: DataFrame, keys: list[str], value: str = "value",
              .withColumn("_lo", F.col("_min") - 2 * F.col("_h"))
              .withColumn("_step", (F.col("_max") + 2 * F.col("_h") - F.col("_lo"))
                          / F.lit(grid_points - 1)))
-    # Statistics are one row per group; adaptive execution broadcasts them when small.
-    joined = long.where(v.isNotNull()).select(*keys, v.alias("_v")).join(stats, keys)
+    joined = join_small(long.where(v.isNotNull()).select(*keys, v.alias("_v")), stats, keys)
     grid = joined.select(*keys, "_v", "_n", "_h", "_lo", "_step",
                          F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1))).alias("k"))
     x = F.col("_lo") + F.col("k") * F.col("_step")

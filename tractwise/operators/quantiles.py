@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.operators.joins import join_small
 from tractwise.session import materialize
 
 FIVE_NUMBER = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -62,7 +63,7 @@ def exact_group_quantiles(df: DataFrame, keys: list[str], value: str,
     ends = targets.select(*keys, "n", "_q", "_frac", F.inline(F.array(
         F.struct(F.lit(0).alias("_end"), (F.col("_start") + F.col("_lo")).alias("_global")),
         F.struct(F.lit(1).alias("_end"), (F.col("_start") + F.col("_hi")).alias("_global")))))
-    picked = ends.join(ranked.select("_global", value), "_global")
+    picked = join_small(ranked.select("_global", value), ends, ["_global"])
     per_q = picked.groupBy(*keys, "n", "_q", "_frac").agg(
         F.max(F.when(F.col("_end") == 0, F.col(value))).alias("_vlo"),
         F.max(F.when(F.col("_end") == 1, F.col(value))).alias("_vhi"))

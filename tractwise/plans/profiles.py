@@ -138,17 +138,22 @@ def age_sex_shares(extract: DataFrame) -> DataFrame:
 
 def join_demographics(age_sex: DataFrame, race: DataFrame, income_median: DataFrame,
                       income: DataFrame, ethnicity: DataFrame) -> DataFrame:
-    """Inner joins on the area, and on the total population for the ethnicity profile.
+    """Inner joins on the area; the ethnicity profile must also agree on the total.
 
-    The last join is keyed by area and total together, so an area whose race
-    and ethnicity totals disagree drops out.  All inputs are one row per area,
-    so every join is one-to-one; with equal keys Spark keeps the hash
-    partitioning of the first exchange and the chain costs one shuffle per input.
+    An area whose race and ethnicity totals disagree drops out.  Every input
+    is one row per area and hash-partitioned by area, so joining on the area
+    alone and then requiring equal totals keeps that partitioning: the chain
+    adds no shuffle, where a join keyed by (area, total) would re-shuffle the
+    wide rows on both keys.
     """
+    eth = ethnicity.withColumnRenamed("pop_tot", "_eth_total")
     joined = (age_sex.join(race, "blockgroup")
               .join(income_median, "blockgroup")
               .join(income, "blockgroup")
-              .join(ethnicity, ["blockgroup", "pop_tot"]))
+              .join(eth, "blockgroup")
+              # Written so the optimizer keeps it a condition on matched rows
+              # rather than turning it into a second join key.
+              .where(F.least("pop_tot", "_eth_total") == F.greatest("pop_tot", "_eth_total")))
     return joined.select("blockgroup", *AGE_SHARE_COLUMNS, *RACE_COUNT_COLUMNS, "pop_tot",
                          "income_median", *COARSE_SHARE_COLUMNS, "hispanic_latino")
 

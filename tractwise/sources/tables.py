@@ -14,7 +14,7 @@ SURVEY_TABLES = (
 )
 
 
-_READERS: dict[tuple[int, str], DataFrame] = {}
+_READERS: dict[str, tuple[SparkSession, DataFrame]] = {}
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     times resolves its schema once.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark._jsparkSession), path)
-    if key not in _READERS:
-        _READERS[key] = spark.read.parquet(path)
-    return _READERS[key]
+    cached = _READERS.get(path)
+    if cached is None or cached[0] is not spark:
+        _READERS[path] = (spark, spark.read.parquet(path))
+    return _READERS[path][1]
