@@ -42,5 +42,5 @@ def test_demographic_joins_reuse_the_area_partitioning(spark, sf001):
         for k, v in saved.items():
             spark.conf.set(k, v)
     exchanges = [line for line in text.splitlines() if "Exchange" in line]
-    # One shuffle per extract, keyed by area; the four joins add none.
-    assert len(exchanges) == 5 and all("geo_id2" in line for line in exchanges)
+    # One shuffle per extract, keyed by area; the four joins on the area add none.
+    assert len(exchanges) == 5 and all("hashpartitioning(geo_id2" in line for line in exchanges)

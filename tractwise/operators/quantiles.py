@@ -28,11 +28,16 @@ def global_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     The sorted rows are checkpointed so the offsets and the positions come
     from the same, stable ordering.
     """
-    ordered = (df.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
+    # The row id breaks ties, so a long run of equal values (say a top-coded
+    # income shared by a third of the rows) still spreads over many partitions.
+    tagged = df.withColumn("_tb", F.monotonically_increasing_id())
+    ordered = (tagged.repartitionByRange(*keys, value, "_tb")
+               .sortWithinPartitions(*keys, value, "_tb")
                .select("*", F.spark_partition_id().alias("_pid"),
                        F.monotonically_increasing_id().alias("_mid")))
     ordered = materialize(ordered.withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)))
+        "_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT))
+        .drop("_tb"))
     per_partition = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # Bounded by the number of partitions, so both the window and the broadcast are small.
     offsets = per_partition.select(

@@ -103,8 +103,8 @@ def quarantine(extract: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     a known token).  Rows passed on are the stored rows, repeats included.
     """
     cols = extract.columns
-    distinct = (data_rows(extract).repartition(KEY).groupBy(*cols)
-                .agg(F.count(F.lit(1)).alias("n_copies")))
+    # Copies are counted by a whole-row aggregation, combined map-side before the shuffle.
+    distinct = data_rows(extract).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
     distinct = distinct.withColumn("_versions",
                                    F.count(F.lit(1)).over(Window.partitionBy(KEY)))
     total = F.col("hd01_vd01")

@@ -8,7 +8,7 @@ once per delivered file, so it is found by its marker rather than by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = "geo_id2"
@@ -36,28 +36,33 @@ def estimate_columns(extract: DataFrame) -> list[str]:
     return [c for c in extract.columns if c.startswith("hd01_")]
 
 
-def _distinct_with_versions(extract: DataFrame) -> DataFrame:
-    """Distinct data rows with ``_versions``, the number of different rows of their area.
+def _least_and_greatest_row(extract: DataFrame) -> DataFrame:
+    """Per area, the least and the greatest whole row (all columns but the id).
 
-    One shuffle keyed by the area id: exact repeats then collapse inside each
-    partition and the per-area count is a window over co-located rows.  The
-    output stays hash-partitioned by area, which the joins on the area key
-    downstream reuse.
+    The aggregation's partial step runs before the shuffle, so any number of
+    copies of a row, or of rows of one area, leaves each task as two rows per
+    area; the buffer per area is two rows however many versions exist.  The
+    output is hash-partitioned by area, which the joins on the area reuse.
     """
-    distinct = data_rows(extract).repartition(KEY).dropDuplicates()
-    return distinct.withColumn(
-        "_versions", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
+    row = F.struct(*[c for c in extract.columns if c != KEY])
+    return data_rows(extract).groupBy(KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
 
 
 def consistent_rows(extract: DataFrame) -> DataFrame:
-    """One row per area: exact repeats collapse, areas with conflicting rows drop out."""
-    return _distinct_with_versions(extract).where(F.col("_versions") == 1).drop("_versions")
+    """One row per area: exact repeats collapse, areas with conflicting rows drop out.
+
+    The least and greatest rows of an area are equal exactly when all its
+    stored rows are the same.
+    """
+    per_area = _least_and_greatest_row(extract)
+    return (per_area.where(F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(KEY, "_lo.*").select(*extract.columns))
 
 
 def conflicting_areas(extract: DataFrame) -> DataFrame:
     """Area ids that still have two different rows once exact repeats are merged."""
-    return (_distinct_with_versions(extract).where(F.col("_versions") > 1)
-            .select(KEY).distinct())
+    per_area = _least_and_greatest_row(extract)
+    return per_area.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(KEY)
 
 
 def area_rows(extract: DataFrame) -> DataFrame:
