@@ -239,3 +239,16 @@ def test_request_key_and_geocode_parsing(spark):
     got = bodies.select(parse_geocode(F.col("body")).alias("g")).select("g.*").collect()
     assert [(r.status, r.lat, r.lng) for r in got] == [
         ("ZERO_RESULTS", None, None), ("OK", 1.5, -2.5), (None, None, None)]
+
+
+def test_cohort_independence_on_a_two_by_two_table(spark):
+    from tractwise.plans.statistics import cohort_association
+    low = [(f"a{i}", 20000, 0.9, 0.1, 5.0 if i < 2 else 2.0) for i in range(10)]
+    upper = [(f"b{i}", 60000, 0.9, 0.1, 5.0 if i < 6 else 2.0) for i in range(10)]
+    df = spark.createDataFrame(low + upper, FEATURE_SCHEMA)
+    row = cohort_association(df, "low_income_hispanic", "upper_income_hispanic").first()
+    # Counts 8, 2 / 4, 6 against expected 6, 4 / 6, 4.
+    statistic = 4 / 6 + 1 + 4 / 6 + 1
+    assert (row.n, row.dof) == (20, 1)
+    assert row.statistic == pytest.approx(statistic)
+    assert row.p_value == pytest.approx(math.erfc(math.sqrt(statistic / 2)), rel=1e-9)

@@ -8,7 +8,6 @@ group, so the plan is a chain of one-to-one joins on ``blockgroup``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tractwise.functions.values import above, share
 from tractwise.plans.profiles import (AGE_SHARE_COLUMNS, COARSE_SHARE_COLUMNS,

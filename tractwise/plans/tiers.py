@@ -78,6 +78,26 @@ def summarize_income_tiers(records: DataFrame, median_income_extract: DataFrame)
     )
 
 
+def tier_gaps(responses: DataFrame, shapes: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per county: listed block groups, and how many lack a shape row, a tier row or either.
+
+    These block groups drop out of the tier records (inner joins), so the
+    counts show where the feature table will be thin before any model runs.
+    """
+    listed = listed_rows(latest_pages(responses)).distinct()
+    shape_tracts = shapes.select(F.col("geoid").alias("tract")).distinct() \
+        .withColumn("_shape", F.lit(True))
+    tier_tracts = tiers.select(pad_id("tractcode", TRACT_WIDTH).alias("tract")).distinct() \
+        .withColumn("_tier", F.lit(True))
+    flagged = listed.join(shape_tracts, "tract", "left").join(tier_tracts, "tract", "left")
+    no_shape, no_tier = F.col("_shape").isNull(), F.col("_tier").isNull()
+    return flagged.groupBy(F.substring("blockgroup", 1, 5).alias("county")).agg(
+        F.count(F.lit(1)).alias("n_blockgroups"),
+        F.count_if(no_shape).alias("n_without_shape"),
+        F.count_if(no_tier).alias("n_without_tier"),
+        F.count_if(no_shape | no_tier).alias("n_without_tier_record"))
+
+
 # Jobs of (spark, base_dir).
 
 def tract_tier_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +120,10 @@ def income_tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean tiers, median income and its margin per block group."""
     return summarize_income_tiers(tier_records_from(spark, base_dir),
                                   read_table(spark, base_dir, "acs_median_income"))
+
+
+def tier_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per county, crosswalk block groups that will lack tier records, and why."""
+    return tier_gaps(read_table(spark, base_dir, "crosswalk_responses"),
+                     read_table(spark, base_dir, "tract_shapes"),
+                     read_table(spark, base_dir, "tract_tiers"))
