@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -85,10 +86,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Reliable checkpoints survive the loss of the executors that computed them,
     unlike cached blocks, so a lost executor costs no recomputation of the
-    whole upstream plan.
+    whole upstream plan.  The rows are persisted while the checkpoint is
+    written: an eager checkpoint counts the rows and then writes them, and
+    without the persisted copy the write would compute the plan a second time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
 
 
 def local_path(path: str) -> str:
