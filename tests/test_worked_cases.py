@@ -140,6 +140,7 @@ def test_area_with_disagreeing_totals_is_dropped(spark):
 
 
 def test_tract_rows_multiply_across_crosswalk_shapes_and_tiers(spark):
+    # Made-up map-service answer for the test.
     body = '{"rows": [{"tract": 1000001, "blockgroup": 10000011}, ' \
            '{"tract": 1000001, "blockgroup": 10000012}]}'
     responses = spark.createDataFrame(
@@ -232,6 +233,7 @@ def test_request_key_and_geocode_parsing(spark):
     df = spark.createDataFrame([("1 Main St", "TX", "78201")], "s string, r string, z string")
     assert df.select(request_key(F.col("s"), F.col("r"), F.col("z"))).first()[0] == \
         "1+Main+St,+TX,+78201"
+    # Made-up geocoder answers for the test, the last one deliberately truncated.
     bodies = spark.createDataFrame(
         [('{"results": [], "status": "ZERO_RESULTS"}',),
          ('{"results": [{"geometry": {"location": {"lat": 1.5, "lng": -2.5}}}], "status": "OK"}',),

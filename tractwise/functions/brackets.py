@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Description text like "$10,000 to $14,999": the two leading digit runs.
 BRACKET_PATTERN = r"\$([0-9]+),000 to \$([0-9]+)"
-# Cells whose name the study sets by hand: the total and the two open-ended brackets.
+# Cells with fixed names: the total and the two open-ended brackets.
 FIXED_LABELS = {"hd01_vd01": "pop_tot", "hd01_vd02": "lessthan_10k",
                 "hd01_vd17": "greaterthan_200k"}
 

@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql_names() -> list[str]:
+def sql_restatement_names() -> list[str]:
     """Jobs that have a SQL restatement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def sql_restatement(name: str) -> str:
     """The SQL restatement of a job's result."""
     return (_HERE / f"{name}.sql").read_text()

@@ -1,7 +1,7 @@
 """Preset income and ethnicity cohorts of the feature table.
 
 A cohort keeps the rows meeting its strict conditions and having no NULL in
-any column.  The presets are those of the study: mostly Hispanic (share above
+any column.  The presets: mostly Hispanic (share above
 0.60) or mostly White areas at low (< 30000), upper (> 56000) or high
 (> 65000) median household income.
 """

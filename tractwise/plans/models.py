@@ -1,7 +1,7 @@
 """Models of broadband adoption: splits, trees, logistic regression, k-means, nearest neighbours.
 
 Fits run in MLlib, which aggregates statistics on executors each iteration;
-only model-sized results reach the driver.  Every split is a hash of the
+only model-sized results reach Spark's driver.  Every split is a hash of the
 block-group key, so it does not change with partitioning or retries.
 """
 

@@ -30,7 +30,7 @@ FINE_INCOME_BRACKETS = (
 )
 FINE_SHARE_COLUMNS = tuple(f"{name}_p" for _, name in FINE_INCOME_BRACKETS)
 
-# Coarse income bins as the study adds them up.  The last two bins are cut at
+# Coarse income bins.  The last two bins are cut at
 # 60k (the brackets 40-59k and 60k and over), so they are named for that cut.
 COARSE_INCOME_BINS = (
     ("income_0_19k", ("vd02", "vd03", "vd04")),
@@ -41,7 +41,7 @@ COARSE_INCOME_BINS = (
 )
 COARSE_SHARE_COLUMNS = tuple(f"{name}_p" for name, _ in COARSE_INCOME_BINS)
 
-# Race cells the study keeps, and the total population cell.
+# Race cells kept in the profile, and the total population cell.
 RACE_CELLS = (
     ("white", "vd02"), ("african_american", "vd03"), ("native_american", "vd04"),
     ("asian", "vd05"), ("hawaiian_pac_islander", "vd06"),
@@ -98,7 +98,7 @@ def clean_median_income(extract: DataFrame) -> DataFrame:
 
 
 def clean_median_age(extract: DataFrame, cell: str = "hd01_vd02") -> DataFrame:
-    """Median age per area from ``cell`` (the study reads the male median, vd02)."""
+    """Median age per area from ``cell`` (by default the male median, vd02)."""
     return (area_rows(extract).where(is_decimal(cell))
             .select("blockgroup", to_decimal(cell).alias("age_median")))
 

@@ -26,7 +26,7 @@ MEDIAN_TABLES = ("acs_median_income", "acs_median_age")
 MEDIAN_TOKENS = ("-", "250,000+", "2,500-", "N")
 GEO_ID_PREFIX = "1500000US"
 BLOCKGROUP_PATTERN = r"^[0-9]{12}$"
-REFERENCE_TABLE = "acs_sex_age"
+COVERAGE_BASE_TABLE = "acs_sex_age"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -141,9 +141,9 @@ def keys_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames).distinct()
 
 
-def cover_keys(keys: DataFrame, reference: DataFrame) -> DataFrame:
-    """n_keys, n_matched and n_unmatched per source against the reference key set."""
-    ref = data_rows(reference).select(F.col(KEY).alias("key")).distinct() \
+def cover_keys(keys: DataFrame, base: DataFrame) -> DataFrame:
+    """n_keys, n_matched and n_unmatched per source against the base extract's keys."""
+    ref = data_rows(base).select(F.col(KEY).alias("key")).distinct() \
         .withColumn("_hit", F.lit(True))
     flagged = keys.join(ref, "key", "left")
     return flagged.groupBy("source").agg(
@@ -227,7 +227,7 @@ def subject_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys per source and how many the sex-by-age extract also has."""
-    return cover_keys(keys_by_source(spark, base_dir), read_table(spark, base_dir, REFERENCE_TABLE))
+    return cover_keys(keys_by_source(spark, base_dir), read_table(spark, base_dir, COVERAGE_BASE_TABLE))
 
 
 def bracket_labels(spark: SparkSession, base_dir: str) -> DataFrame:

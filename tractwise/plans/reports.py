@@ -20,7 +20,7 @@ from tractwise.plans.tiers import income_tier_summary
 TIER = "pcat_10x1_mean"
 COUNTY_WIDTH = 5
 
-# Features whose correlation with the mean tier the study charts.
+# Features whose correlation with the mean tier is reported.
 CORRELATION_FEATURES = (
     "white_p", "african_american_p", "native_american_p", "asian_p",
     "hawaiian_pac_islander_p", "hispanic_latino_p", "income_median",

@@ -1,4 +1,4 @@
-"""Cohort tests, intervals, distributions and the tables behind the study's charts."""
+"""Cohort tests, intervals, distributions and the tables behind their charts."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ SCATTER_MEASURES = ("male_60_plus_p", "male_20_29_p", "white_p", "hispanic_latin
                     "african_american_p")
 SUMMARY_COLUMNS = ("pcat_all", "pcat_10x1", "income_median", "income_moe")
 
-# Paired tests of the study: observed cohort, expected cohort, measure and row cap.
+# Preset paired tests: observed cohort, expected cohort, measure and row cap.
 PAIRED_TESTS = {
     "income_hispanic": ("low_income_hispanic", "upper_income_hispanic", "tier", 73),
     "hispanic_white": ("low_income_hispanic", "low_income_white", "tier", 162),
@@ -46,8 +46,8 @@ def paired_chi_square(features: DataFrame, observed: str, expected: str, measure
     """Σ (o - e)² / e over rows of two cohorts paired in key order, with its tail probability.
 
     The statistic and p-value are NULL when a paired expected value is 0 or
-    fewer than two pairs exist.  Pairing unrelated areas is what the study
-    did; ``cohort_association`` is the independence test it aimed at.
+    fewer than two pairs exist.  Pairing unrelated areas makes this a
+    descriptive figure; ``cohort_association`` is the test of independence.
     """
     m = _measure(measure)
     obs = cohort(features, observed).select("blockgroup", m.alias("m"))
