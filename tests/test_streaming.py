@@ -77,3 +77,19 @@ def test_crosswalk_stream_equals_batch(spark, sf001):
     result = ingest_crosswalk(spark, str(source), table)
     assert rows_of_spark(result) == rows_of_spark(crosswalk_rows(spark, sf001))
     assert result.where(F.length("blockgroup") != 12).count() == 0
+
+
+def test_crosswalk_stream_sets_aside_bad_responses_once(spark):
+    from tractwise.streaming.upserts import read_rejected
+    source = Path(tempfile.mkdtemp(prefix="tw-xw-bad-src-"))
+    table = tempfile.mkdtemp(prefix="tw-xw-bad-table-")
+    parts = _split("crosswalk_responses", 2, "fetched_at")
+    _drop(parts, source, 0, 1)
+    ingest_crosswalk(spark, str(source), table)
+    _drop(parts, source, 1, 2)
+    ingest_crosswalk(spark, str(source), table)
+    ingest_crosswalk(spark, str(source), table)
+    raw = pd.read_parquet(SF / "crosswalk_responses.parquet")
+    bad = set(raw.loc[~raw.body.str.startswith('{"rows"'), "response_id"])
+    got = [r.response_id for r in read_rejected(spark, table).collect()]
+    assert sorted(got) == sorted(bad) and len(got) == len(set(got))

@@ -153,8 +153,15 @@ def crosswalk_stream(responses: DataFrame) -> DataFrame:
 
 def ingest_crosswalk(spark: SparkSession, source: str, table_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = crosswalk_stream(read_stream(spark, source, max_files_per_trigger))
-    run_upsert(stream, PAGE_KEY, PAGE_ORDER, ["rows"], table_dir)
+    """Keep the crosswalk pages current and return the (tract, blockgroup) pairs.
+
+    Responses that are error bodies, have no rows array or do not parse are
+    written by id and reason to ``<table>/rejected`` by a second stream whose
+    Parquet file sink commits each batch exactly once.
+    """
+    responses = read_stream(spark, source, max_files_per_trigger)
+    run_upsert(crosswalk_stream(responses), PAGE_KEY, PAGE_ORDER, ["rows"], table_dir)
+    set_aside_stream(responses, table_dir)
     pages = read_upserted(spark, table_dir, PAGE_KEY, PAGE_ORDER)
     if pages is None:
         return spark.createDataFrame([], "tract string, blockgroup string, n_listed bigint")
@@ -162,11 +169,21 @@ def ingest_crosswalk(spark: SparkSession, source: str, table_dir: str,
         F.count(F.lit(1)).alias("n_listed"))
 
 
-def rejected_stream_responses(spark: SparkSession, source: str) -> DataFrame:
-    """Responses the crosswalk stream sets aside (error, no rows, unparseable), by id."""
-    parsed = parse_responses(spark.read.parquet(source))
-    return parsed.where(F.col("body_status") != "ok").select(
-        "response_id", F.col("body_status").alias("reason"))
+def set_aside_stream(responses: DataFrame, table_dir: str) -> None:
+    """Append set-aside responses (id, county, page, reason) to ``<table>/rejected``."""
+    rejected = parse_responses(responses).where(F.col("body_status") != "ok").select(
+        "response_id", "county", "page_no", "fetched_at", F.col("body_status").alias("reason"))
+    query = (rejected.writeStream.format("parquet").outputMode("append")
+             .option("path", f"{table_dir}/rejected")
+             .option("checkpointLocation", f"{table_dir}/{CHECKPOINT}_rejected")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_rejected(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Responses the crosswalk stream has set aside so far."""
+    path = f"{table_dir}/rejected"
+    return spark.read.parquet(path) if path_exists(spark, f"{path}/_spark_metadata") else None
 
 
 def _final(spark: SparkSession, table_dir: str, key, order, columns, empty_schema) -> DataFrame:
