@@ -101,3 +101,30 @@ def test_sketch_quartiles_are_within_rank_error(spark, sf001):
         for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             ranks = np.nonzero(values == q)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - p * n)) <= 0.01 * n + 1
+
+
+def test_nearest_neighbours_are_exact_on_clustered_rows(spark):
+    # Made-up rows for the test: a third share one income and population, as
+    # top-coded areas might, the rest are spread out.
+    rng = np.random.default_rng(7)
+    n = 900
+    income = np.where(np.arange(n) % 3 == 0, 250000.0, rng.uniform(5000, 200000, n).round())
+    pop = np.where(np.arange(n) % 3 == 0, 1200.0, rng.integers(100, 5000, n).astype(float))
+    share = rng.uniform(0, 1, n).round(4)
+    label = (rng.uniform(0, 1, n) < 0.4).astype(int)
+    keys = [f"{i:012d}" for i in range(n)]
+    rows = list(zip(keys, income.tolist(), pop.tolist(), share.tolist(), label.tolist()))
+    df = spark.createDataFrame(rows, "blockgroup string, income_median double, pop_tot double, "
+                               "white_p double, actual int")
+    test_idx = set(range(0, n, 4))
+    train = df.where(~F.col("blockgroup").isin([keys[i] for i in test_idx]))
+    test = df.where(F.col("blockgroup").isin([keys[i] for i in test_idx]))
+    got = {r.blockgroup: r.predicted for r in models.nearest_neighbour_votes(
+        train, test, ["income_median", "pop_tot", "white_p"]).collect()}
+    X = np.column_stack([income, pop, share])
+    train_idx = np.array([i for i in range(n) if i not in test_idx])
+    for i in sorted(test_idx):
+        d2 = ((X[train_idx] - X[i]) ** 2).sum(1)
+        order = np.lexsort((np.array(keys)[train_idx], d2))[:5]
+        assert got[keys[i]] == int(label[train_idx][order].sum() >= 3)
+    assert len(got) == len(test_idx)

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -231,27 +231,54 @@ def cluster_rows(clusters: DataFrame, labels: DataFrame, k: int = KMEANS_K) -> D
 
 # Exact k nearest neighbours.
 
+def _equal_count_splits(train: DataFrame, column: str, bins: int) -> list[float]:
+    """Cell boundaries holding about equal numbers of training rows (a bounded list)."""
+    probs = [i / bins for i in range(1, bins)]
+    cuts = sorted(set(train.approxQuantile(column, probs, 0.001))) if probs else []
+    return [float("-inf"), *cuts, float("inf")]
+
+
+def _coarser(splits: list[float], growth: int) -> list[float]:
+    inner = splits[1:-1][growth - 1::growth]
+    return [float("-inf"), *inner, float("inf")]
+
+
+def _cells(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
+    """Add the 0-based cell index of ``column`` (a binary search over the boundaries)."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0))
+    cut = Bucketizer(splits=splits, inputCol=column, outputCol=out).transform(df)
+    return cut.withColumn(out, F.col(out).cast("int"))
+
+
+def _bound(index: str, splits: list[float]) -> str:
+    """SQL: the boundary at ``index`` (clamped), as a double (infinite at the ends)."""
+    edges = ", ".join(repr(v) if v not in (float("inf"), float("-inf")) else
+                      ("double('inf')" if v > 0 else "double('-inf')") for v in splits)
+    last = len(splits) - 1
+    return f"element_at(array({edges}), least(greatest({index}, 0), {last}) + 1)"
+
+
 def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS,
                             grid_x: str = "income_median", grid_y: str = "pop_tot",
                             target: int = 64, growth: int = 4, max_rounds: int = 40) -> DataFrame:
     """Exact k-NN majority vote of a binary label, by grid search with a distance check.
 
-    Training rows are bucketed on a square grid over two features.  A test row
-    compares only with training rows in the 3 x 3 cells around it; its answer
-    is final once its k-th distance is below the distance to the edge of that
-    block, because every unseen row is farther than that edge, or once the
-    block holds every training row.  Unfinished rows retry with cells
-    ``growth`` times wider.  The first cell width gives about ``target``
-    training rows per block at the average density.  Work per round is test
-    rows x nearby training rows, never all pairs.  Distance ties go to the
-    smaller key.
+    Training rows are bucketed on a grid over two features whose cell
+    boundaries are equal-count quantiles of the training rows, so dense
+    regions get narrow cells.  A test row compares only with training rows in
+    the 3 x 3 cells around it; its answer is final once its k-th distance is
+    below the distance to the edge of that block, because every unseen row is
+    farther than that edge, or once the block holds every training row.
+    Unfinished rows retry on a grid with ``growth`` times fewer cells per
+    side, ending with a single cell.  Work per round is test rows x nearby
+    training rows, never all pairs.  Distance ties go to the smaller key.
     """
     feats = list(features)
-    bounds = train.agg(F.min(grid_x), F.max(grid_x), F.min(grid_y), F.max(grid_y),
-                       F.count(F.lit(1))).first()
-    x0, x1, y0, y1, n_train = [float(v) if v is not None else 0.0 for v in bounds]
-    sx, sy = max(x1 - x0, 1e-9), max(y1 - y0, 1e-9)
-    cell = max((target * sx * sy / (9.0 * max(n_train, 1.0))) ** 0.5, 1e-9)
+    n_train = train.count()
+    bins = max(1, int(round((9.0 * n_train / target) ** 0.5)))
+    xs = _equal_count_splits(train, grid_x, bins)
+    ys = _equal_count_splits(train, grid_y, bins)
     xi, yi = feats.index(grid_x), feats.index(grid_y)
     tr = train.select(F.col("blockgroup").alias("_tk"), F.col("actual").alias("_tl"),
                       *[F.col(c).cast("double").alias(f"_t{i}") for i, c in enumerate(feats)])
@@ -263,24 +290,23 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
     d2 = " + ".join(f"pow(_q{i} - _t{i}, 2)" for i in range(len(feats)))
     done = []
     for _ in range(max_rounds):
-        trc = tr.selectExpr("*", f"floor(_t{xi} / {cell!r}) AS _cx",
-                            f"floor(_t{yi} / {cell!r}) AS _cy")
-        qc = pending.selectExpr("*", f"floor(_q{xi} / {cell!r}) AS _qx",
-                                f"floor(_q{yi} / {cell!r}) AS _qy")
+        trc = _cells(_cells(tr, f"_t{xi}", xs, "_cx"), f"_t{yi}", ys, "_cy")
+        qc = _cells(_cells(pending, f"_q{xi}", xs, "_qx"), f"_q{yi}", ys, "_qy")
+        # Distance from the query to the edge of its 3 x 3 block of cells.
+        edge = (f"least(_q{xi} - {_bound('_qx - 1', xs)}, {_bound('_qx + 2', xs)} - _q{xi}, "
+                f"_q{yi} - {_bound('_qy - 1', ys)}, {_bound('_qy + 2', ys)} - _q{yi})")
+        qc = qc.selectExpr("*", f"{edge} AS _edge")
         probes = qc.selectExpr("*", f"inline(array({offsets}))").selectExpr(
             "*", "_qx + dx AS _cx", "_qy + dy AS _cy")
         ranked = probes.join(trc, ["_cx", "_cy"]).selectExpr(
-            "blockgroup", "_qx", "_qy", f"_q{xi}", f"_q{yi}", "_tk", "_tl", f"{d2} AS _d2")
+            "blockgroup", "_edge", "_tk", "_tl", f"{d2} AS _d2")
         w = Window.partitionBy("blockgroup").orderBy("_d2", "_tk")
         top = (ranked.withColumn("_r", F.row_number().over(w))
                .withColumn("_seen", F.count(F.lit(1)).over(Window.partitionBy("blockgroup")))
                .where(F.col("_r") <= k))
-        # Distance from the query to the edge of its searched 3 x 3 block.
-        edge = (f"least(_q{xi} - (_qx - 1) * {cell!r}, (_qx + 2) * {cell!r} - _q{xi}, "
-                f"_q{yi} - (_qy - 1) * {cell!r}, (_qy + 2) * {cell!r} - _q{yi})")
         votes = top.groupBy("blockgroup").agg(
             F.count(F.lit(1)).alias("_m"), F.sum("_tl").alias("_pos"),
-            F.max("_d2").alias("_kth"), F.first(F.expr(edge)).alias("_edge"),
+            F.max("_d2").alias("_kth"), F.first("_edge").alias("_edge"),
             F.first("_seen").alias("_seen"))
         final = (F.col("_seen") >= F.lit(int(n_train))) | (
             (F.col("_m") >= F.lit(min(k, int(n_train))))
@@ -294,7 +320,7 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
         pending = state.where(~F.col("_final")).select(*query_cols)
         if pending.isEmpty():
             break
-        cell *= growth
+        xs, ys = _coarser(xs, growth), _coarser(ys, growth)
     result = reduce(lambda a, b: a.unionByName(b), done)
     return result.select("blockgroup", F.col("actual").cast("int").alias("actual"),
                          F.col("predicted").cast("int").alias("predicted"))
