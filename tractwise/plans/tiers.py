@@ -106,8 +106,15 @@ def tract_tier_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crosswalk_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct (tract, blockgroup) pairs of the chosen crosswalk pages, with listing counts."""
-    listed = listed_rows(latest_pages(read_table(spark, base_dir, "crosswalk_responses")))
+    """Distinct (tract, blockgroup) pairs of the chosen crosswalk pages, with listing counts.
+
+    Responses set aside (error bodies, no rows array, unparseable) are written
+    by id and reason to a ``rejected_responses`` table of the run.
+    """
+    responses = read_table(spark, base_dir, "crosswalk_responses")
+    out_dir = new_run_dir(spark, "crosswalk_rows")
+    rejected_responses(responses).write.mode("overwrite").parquet(f"{out_dir}/rejected_responses")
+    listed = listed_rows(latest_pages(responses))
     return listed.groupBy("tract", "blockgroup").agg(F.count("*").alias("n_listed"))
 
 
