@@ -28,6 +28,7 @@ SEED = 123
 TEST_SHARE = 0.30
 MODEL_TEST_SHARE = 0.25
 TREE_DEPTH = 3
+TREE_BINS = 256
 KMEANS_K = 3
 NEIGHBOURS = 5
 
@@ -99,8 +100,10 @@ def fit_tree(rows: DataFrame, seed: int = SEED):
     """Fit a depth-3 Gini tree on the train rows; return (model, assembled rows)."""
     data = materialize(_assemble(rows, DEMOGRAPHIC_FEATURES)
                        .withColumn("label", F.col("actual").cast("double")))
+    # 256 candidate thresholds per feature keep splits close to exact-split trees;
+    # the split statistics grow with bins x features x nodes, not with rows.
     tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, impurity="gini", seed=seed,
-                                  leafCol="leaf")
+                                  maxBins=TREE_BINS, leafCol="leaf")
     model = tree.fit(data.where(F.col("split") == "train"))
     return model, data
 
