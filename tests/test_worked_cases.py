@@ -254,3 +254,19 @@ def test_cohort_independence_on_a_two_by_two_table(spark):
     assert (row.n, row.dof) == (20, 1)
     assert row.statistic == pytest.approx(statistic)
     assert row.p_value == pytest.approx(math.erfc(math.sqrt(statistic / 2)), rel=1e-9)
+
+
+def test_subject_alignment_keeps_every_area_and_its_cells(spark):
+    from tractwise.plans.quality import subject_columns
+    race = extract(spark, [DESCRIPTION, {"geo_id2": "000000000001", "hd01_vd01": "10"},
+                           {"geo_id2": "000000000002", "hd01_vd01": "20"}], 1)
+    eth = extract(spark, [{"geo_id2": "000000000002", "hd01_vd01": "21"},
+                          {"geo_id2": "000000000003", "hd01_vd01": "30"},
+                          {"geo_id2": "000000000003", "hd01_vd01": "31"}], 1)
+    out = {r.blockgroup: r for r in subject_columns({"acs_race": race, "acs_ethnicity": eth})
+           .collect()}
+    # Area 3 has two different ethnicity rows, so it is dropped from that extract.
+    assert set(out) == {"000000000001", "000000000002"}
+    assert out["000000000002"].acs_race_hd01_vd01 == "20"
+    assert out["000000000002"].acs_ethnicity_hd01_vd01 == "21"
+    assert out["000000000001"].acs_ethnicity_hd01_vd01 is None
