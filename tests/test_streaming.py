@@ -93,3 +93,15 @@ def test_crosswalk_stream_sets_aside_bad_responses_once(spark):
     bad = set(raw.loc[~raw.body.str.startswith('{"rows"'), "response_id"])
     got = [r.response_id for r in read_rejected(spark, table).collect()]
     assert sorted(got) == sorted(bad) and len(got) == len(set(got))
+
+
+def test_batch_crosswalk_job_writes_its_set_aside_responses(spark, sf001):
+    from tractwise.session import local_path, work_root
+    before = set(Path(local_path(work_root(spark))).glob("crosswalk_rows/run-*"))
+    crosswalk_rows(spark, sf001).count()
+    runs = set(Path(local_path(work_root(spark))).glob("crosswalk_rows/run-*")) - before
+    assert len(runs) == 1
+    rejected = spark.read.parquet(str(next(iter(runs)) / "rejected_responses"))
+    raw = pd.read_parquet(SF / "crosswalk_responses.parquet")
+    bad = set(raw.loc[~raw.body.str.startswith('{"rows"'), "response_id"])
+    assert {r.response_id for r in rejected.collect()} == bad
