@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm import text_arrays
+from tractwise.llm.blocks import in_blocks
 from tractwise.llm.graph import components
 from tractwise.llm.tables import saved
 from tractwise.sources.tables import read_table
@@ -99,14 +100,6 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(np.concatenate(keys)), pa.array(np.tile(batch["node"].to_numpy(), len(keys)))], ["key", "node"])
 
 
-def _in_blocks(rows: DataFrame, group: str, total: Column, block: int) -> DataFrame:
-    """Add ``task``, the group or, where it is large, each pair of blocks a row takes part in."""
-    parts = F.ceil(total / F.lit(block)).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts)
-    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other"))
-
-
 def _links(rows: DataFrame, weight: Column, per_bucket: int, link: Callable) -> DataFrame:
     """Run ``link`` on every task's rows; small tasks share a bucket."""
     total = rows.agg(F.sum(weight)).first()[0] or 0
@@ -208,16 +201,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     keys = saved(nodes.select("node", "signature").mapInArrow(_keys, "key long, node long"), "lookup-keys")
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = saved(_in_blocks(keys.join(shared, "key"), "key", F.col("members"), KEY_BLOCK).select("task", "node"), "shared-keys")
+    met = saved(in_blocks(keys.join(shared, "key"), "key", F.col("members"), KEY_BLOCK).select("task", "node"), "shared-keys")
     near = _links(met.join(nodes.select("node", "signature"), "node"), F.lit(1), 50_000, _near_signatures)
     families = saved(components(near), "families")
 
     members = families.join(nodes, "node").select("node", "component", "row_key", "n_shingles")
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    tasks = saved(_in_blocks(members.join(sizes, "component"), "component", F.col("total"), FAMILY_BLOCK)
+    tasks = saved(in_blocks(members.join(sizes, "component"), "component", F.col("total"), FAMILY_BLOCK)
                   .select("task", "node", "row_key", "n_shingles"), "family-tasks")
-    texts = rows.select("row_key", "text").join(tasks, "row_key")
-    linked = components(_links(texts, F.lit(1), 2_000, _similar_sets(shingle_words)))
+    # Merged by sort at every size: whether the tasks would fit a broadcast depends on the corpus.
+    texts = rows.select("row_key", "text").join(tasks.hint("merge"), "row_key")
+    linked = components(_links(texts, F.lit(1), 500, _similar_sets(shingle_words)))
 
     grouped = nodes.select(*identity, "node").join(linked, "node", "left").select(
         *identity, F.coalesce("component", "node").alias("component"))
