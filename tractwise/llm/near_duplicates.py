@@ -200,7 +200,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
     keys = saved(nodes.select("node", "signature").mapInArrow(_keys, "key long, node long"), "lookup-keys")
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # Written first, so that the join reads plain shuffles, of which Spark splits a hot key's.
+    shared = saved(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key-counts")
     met = saved(in_blocks(keys.join(shared, "key"), "key", F.col("members"), KEY_BLOCK).select("task", "node"), "shared-keys")
     near = _links(met.join(nodes.select("node", "signature"), "node"), F.lit(1), 50_000, _near_signatures)
     families = saved(components(near), "families")
