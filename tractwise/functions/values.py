@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COUNT_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[0-9]+([.][0-9]+)?$"
+# ``(?s)...(?!.)`` ends at the true end of the text; ``$`` also matches before a final line break.
+COUNT_PATTERN = "(?s)^[0-9]+(?!.)"
+DECIMAL_PATTERN = "(?s)^[0-9]+([.][0-9]+)?(?!.)"
 
 # Income codes the survey uses at the ends of its range: top code, bottom code.
 INCOME_TOP_CODE = "250,000+"

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from tractwise.session import materialize
 
-# Largest side, in rows, that ``join_small`` will broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
     return [c for c in left.columns if c in set(right.columns)]
@@ -73,15 +70,11 @@ def pair_by_rank(left: DataFrame, right: DataFrame, order: str, cap: int) -> Dat
     return numbered(left, "l_").join(numbered(right, "r_"), "_i")
 
 
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a per-group summary back to rows, broadcasting it only when its size is checked.
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join a per-group summary back to rows.
 
-    The summary is checkpointed and counted; up to ``max_rows`` rows it is
-    broadcast, so a hot group key causes no skewed shuffle.  Beyond that the
-    join is a shuffle join, where adaptive execution splits skewed partitions.
+    The summary is checkpointed, so it is computed once and adaptive execution
+    knows its bytes: it broadcasts a small one and splits skewed partitions of
+    a large one.
     """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    return big.join(materialize(small), on, how)

@@ -264,7 +264,7 @@ def _bound(index: str, splits: list[float]) -> str:
 
 def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS,
                             grid_x: str = "income_median", grid_y: str = "pop_tot",
-                            target: int = 64, growth: int = 4, max_rounds: int = 40) -> DataFrame:
+                            target: int = 64, growth: int = 4) -> DataFrame:
     """Exact k-NN majority vote of a binary label, by grid search with a distance check.
 
     Training rows are bucketed on a grid over two features whose cell
@@ -275,10 +275,14 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
     farther than that edge, or once the block holds every training row.
     Unfinished rows retry on a grid with ``growth`` times fewer cells per
     side, ending with a single cell.  Work per round is test rows x nearby
-    training rows, never all pairs.  Distance ties go to the smaller key.
+    training rows.  Distance ties go to the smaller key.  Every test row gets a
+    row; ``predicted`` is NULL where there is no distance to any training row.
     """
     feats = list(features)
     n_train = train.count()
+    if not n_train:
+        return test.select("blockgroup", F.col("actual").cast("int").alias("actual"),
+                           F.lit(None).cast("int").alias("predicted"))
     bins = max(1, int(round((9.0 * n_train / target) ** 0.5)))
     xs = _equal_count_splits(train, grid_x, bins)
     ys = _equal_count_splits(train, grid_y, bins)
@@ -292,7 +296,7 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1))
     d2 = " + ".join(f"pow(_q{i} - _t{i}, 2)" for i in range(len(feats)))
     done = []
-    for _ in range(max_rounds):
+    while True:
         trc = _cells(_cells(tr, f"_t{xi}", xs, "_cx"), f"_t{yi}", ys, "_cy")
         qc = _cells(_cells(pending, f"_q{xi}", xs, "_qx"), f"_q{yi}", ys, "_qy")
         # Distance from the query to the edge of its 3 x 3 block of cells.
@@ -323,6 +327,10 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
         pending = state.where(~F.col("_final")).select(*query_cols)
         if pending.isEmpty():
             break
+        if len(xs) <= 2 and len(ys) <= 2:
+            # One cell holds every training row; what is left has no distance to any.
+            done.append(pending.select("blockgroup", "actual", F.lit(None).cast("int").alias("predicted")))
+            break
         xs, ys = _coarser(xs, growth), _coarser(ys, growth)
     result = reduce(lambda a, b: a.unionByName(b), done)
     return result.select("blockgroup", F.col("actual").cast("int").alias("actual"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.brackets import bracket_label
@@ -25,7 +25,7 @@ MEDIAN_TABLES = ("acs_median_income", "acs_median_age")
 # Tokens a median cell may hold instead of a number.
 MEDIAN_TOKENS = ("-", "250,000+", "2,500-", "N")
 GEO_ID_PREFIX = "1500000US"
-BLOCKGROUP_PATTERN = r"^[0-9]{12}$"
+BLOCKGROUP_PATTERN = "(?s)^[0-9]{12}(?!.)"
 COVERAGE_BASE_TABLE = "acs_sex_age"
 
 
@@ -105,8 +105,8 @@ def quarantine(extract: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     cols = extract.columns
     # Copies are counted by a whole-row aggregation, combined map-side before the shuffle.
     distinct = data_rows(extract).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
-    distinct = distinct.withColumn("_versions",
-                                   F.count(F.lit(1)).over(Window.partitionBy(KEY)))
+    versions = distinct.groupBy(KEY).agg(F.count(F.lit(1)).alias("_versions"))
+    distinct = distinct.join(versions, KEY, "left")
     total = F.col("hd01_vd01")
     if name in MEDIAN_TABLES:
         total_ok = total.rlike(DECIMAL_PATTERN) | total.isin(*MEDIAN_TOKENS)

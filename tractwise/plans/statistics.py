@@ -83,7 +83,7 @@ def cohort_association(features: DataFrame, first: str, second: str) -> DataFram
     terms, zero = [], F.lit(False)
     for r, rt in rows.items():
         for c, ct in cols.items():
-            expected = rt.cast("double") * ct / n
+            expected = F.try_divide(rt.cast("double") * ct, n)
             zero = zero | (expected == 0) | expected.isNull()
             terms.append(F.try_divide((F.col(f"{r}{c}") - expected) ** 2, expected))
     statistic = F.when(~zero, terms[0] + terms[1] + terms[2] + terms[3])

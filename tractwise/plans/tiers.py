@@ -134,3 +134,8 @@ def tier_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return tier_gaps(read_table(spark, base_dir, "crosswalk_responses"),
                      read_table(spark, base_dir, "tract_shapes"),
                      read_table(spark, base_dir, "tract_tiers"))
+
+
+def crosswalk_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored crosswalk responses that cannot be used, with the reason."""
+    return rejected_responses(read_table(spark, base_dir, "crosswalk_responses")).select("response_id", "reason")

@@ -10,43 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tractwise.functions.json_text import whole_json
 from tractwise.functions.values import pad_id
 
 TRACT_WIDTH = 11
 BLOCKGROUP_WIDTH = 12
 
-BODY_SCHEMA = T.StructType([
-    T.StructField("rows", T.ArrayType(T.StructType([
-        T.StructField("tract", T.LongType()),
-        T.StructField("blockgroup", T.LongType()),
-    ]))),
-    T.StructField("error", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``rows`` (NULL unless the body parsed with a rows array) and ``body_status``.
+    """Add ``rows`` (NULL unless the body is JSON with a rows array) and ``body_status``.
 
-    ``body_status`` is ``ok``, ``error`` (parsed, an error member, no rows) ,
-    ``no_rows`` (parsed, neither) or ``unparseable``.
+    ``body_status`` is ``ok``, ``error_body`` (an object with an error member and no
+    rows array), ``no_rows_array`` (other JSON without one) or ``unparseable``.
+    Ids may be written as numbers, decimals or text.
     """
-    parsed = responses.withColumn("_body", F.from_json("body", BODY_SCHEMA, _PARSE_OPTIONS))
-    status = (F.when(F.col("_body._corrupt_record").isNotNull() | F.col("_body").isNull(),
-                     F.lit("unparseable"))
-              .when(F.col("_body.rows").isNotNull(), F.lit("ok"))
-              .when(F.col("_body.error").isNotNull(), F.lit("error"))
-              .otherwise(F.lit("no_rows")))
-    return (parsed.withColumn("body_status", status)
-            .withColumn("rows", F.when(F.col("body_status") == "ok", F.col("_body.rows")))
+    listed = F.try_variant_get("_body", "$[0].rows", "array<variant>")
+    status = (F.when(F.col("_body").isNull(), "unparseable").when(listed.isNotNull(), "ok")
+              .when(F.try_variant_get("_body", "$[0].error", "variant").isNotNull(), "error_body")
+              .otherwise("no_rows_array"))
+    number = lambda row, name: F.try_variant_get(row, f"$.{name}", "double").cast("long").alias(name)
+    return (responses.withColumn("_body", whole_json(F.col("body")))
+            .withColumn("body_status", status)
+            .withColumn("rows", F.transform(listed, lambda row: F.struct(number(row, "tract"), number(row, "blockgroup"))))
             .drop("_body"))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """Responses set aside, by id, with the reason (error body, no rows, unparseable)."""
+    """Responses that cannot be used, by id, with the reason."""
     return (parse_responses(responses).where(F.col("body_status") != "ok")
             .select("response_id", "county", "page_no", "fetched_at",
                     F.col("body_status").alias("reason")))

@@ -14,17 +14,9 @@ SURVEY_TABLES = (
 )
 
 
-_READERS: dict[str, tuple[SparkSession, DataFrame]] = {}
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and projections push into the scan.
 
-    The reader is reused within a session, so a plan that names a table several
-    times resolves its schema once.
+    Files are listed on every call, so data added or replaced since is seen.
     """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    cached = _READERS.get(path)
-    if cached is None or cached[0] is not spark:
-        _READERS[path] = (spark, spark.read.parquet(path))
-    return _READERS[path][1]
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
