@@ -2,14 +2,14 @@
 
 A text is read in windows of ``WINDOW`` words that overlap by half.  Every word
 enters the network as a whole and by its characters: how much more often the
-word, its beginnings of five and seven bytes and its last five bytes stand in
-toxic texts than in clean ones.  A gated recurrent layer runs over the window in both directions,
-attention pools it, and the text's score is that of its worst window, so a short
-insult counts in a long text.
-
-Word weights come from one half of the labelled sample and the network is
-trained on the other, so words that were toxic by chance don't count as
-evidence.  Null and empty texts score 0; without both labels no text is toxic.
+word, its beginnings of four, six and eight bytes and its last five bytes stand in
+toxic texts than in clean ones.  A gated recurrent layer runs over the window in
+both directions, attention pools it, and the text's score is that of its worst
+window, so a short insult counts in a long text.
+
+The network is trained on texts whose word weights come from the other texts of
+the labelled sample, so words that were toxic by chance don't count as evidence.
+Null and empty texts score 0; without both labels no text is toxic.
 """
 
 from __future__ import annotations
@@ -24,21 +24,26 @@ from pyspark.sql import functions as F
 from tractwise.llm import gru, text_arrays
 from tractwise.sources.tables import read_table
 
-WINDOW = 32
-STRIDE = 16
+WINDOW = 128
+STRIDE = 64
 HIDDEN = 8
 #: Labelled texts per label that train the model, chosen by a hash of the id.
 MAX_LABELLED = 3000
+#: Windows of those texts that train the network.
+MAX_WINDOWS = 40_000
+FOLDS = 4
 MIN_TEXTS = 3
 MIN_WEIGHT = 0.25
-INPUTS = 4
+#: Bytes of the word beginnings that are inputs beside the whole word and its last five bytes.
+BEGINNINGS = (4, 6, 8)
+INPUTS = 2 + len(BEGINNINGS)
 TOXIC = 0.3
 #: ASCII bytes that are neither letters nor digits.
 _MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _input_keys(part: text_arrays.TextSlice, found: text_arrays.Words) -> list[np.ndarray]:
-    """Hashes of each word, its first five, first seven and last five bytes.
+    """Hashes of each word, its beginnings and its last five bytes.
 
     Up to four marks such as ``.`` or ``!`` on either side don't count.
     """
@@ -47,9 +52,9 @@ def _input_keys(part: text_arrays.TextSlice, found: text_arrays.Words) -> list[n
         ends -= _MARK[part.data[ends - 1]] & (ends - starts > 1)
         starts += _MARK[part.data[starts]] & (ends - starts > 1)
     sums = text_arrays.prefix_hashes(part.data, fold_case=True)
-    return [text_arrays.span_hashes(sums, *ends_of) for ends_of in (
-        (starts, ends), (starts, np.minimum(starts + 5, ends)), (starts, np.minimum(starts + 7, ends)),
-        (np.maximum(ends - 5, starts), ends))]
+    spans = [(starts, ends), *((starts, np.minimum(starts + size, ends)) for size in BEGINNINGS),
+             (np.maximum(ends - 5, starts), ends)]
+    return [text_arrays.span_hashes(sums, *span) for span in spans]
 
 
 @dataclass
@@ -60,7 +65,7 @@ class Model:
     network: gru.Parameters | None = None
 
     def inputs(self, part: text_arrays.TextSlice, found: text_arrays.Words) -> np.ndarray:
-        """Four inputs per word."""
+        """``INPUTS`` numbers per word."""
         out = np.zeros((len(found.hashes), INPUTS), np.float32)
         if len(out):
             for column, (hashes, (keys, weights)) in enumerate(zip(_input_keys(part, found), self.weights)):
@@ -128,40 +133,49 @@ def _input_weights(texts: pa.Array, toxic: np.ndarray) -> list[tuple[np.ndarray,
     return out
 
 
-def train(texts: pa.Array, toxic: np.ndarray) -> Model:
-    """Fit on texts in a fixed order: even rows weigh words, odd rows train the network."""
-    even = np.arange(len(toxic)) % 2 == 0
-    toxic = toxic.astype(np.float32)
-    if len(set(toxic[even])) < 2 or len(set(toxic[~even])) < 2:
-        return Model([])
-    model = Model(_input_weights(texts.filter(pa.array(even)), toxic[even]))
-    rest, label = texts.filter(pa.array(~even)), toxic[~even]
-    rows, masks, labels, strongest = [], [], [], []
-    for part in text_arrays.slices(rest):
+def _examples(model: Model, texts: pa.Array, toxic: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Inputs, mask and label of windows that stand for their texts.
+
+    Of a toxic text the window with the strongest words is the toxic one; of a clean text
+    that window and every fourth other show what harmless text looks like.
+    """
+    out = []
+    for part in text_arrays.slices(texts):
         found = text_arrays.words(part)
         x = model.inputs(part, found)
         starts, text, stops = windows(found.bounds)
         if not len(starts):
             continue
-        place = starts + np.arange(WINDOW)[:, None]
-        mask = place < stops
-        seen = np.where(mask[..., None], x[np.minimum(place, len(x) - 1)], 0)
-        peak = seen.sum(2).max(0)
-        # Of a toxic text the window with the strongest word is the toxic one; of a clean text
-        # that window and every fourth other show what harmless text looks like.
-        order = np.lexsort((-peak, text))
+        before = np.concatenate([[0], np.cumsum(x.sum(1, dtype=np.float64))])
+        strength = before[np.minimum(starts + WINDOW, stops)] - before[starts]
+        order = np.lexsort((-strength, text))
         first = np.zeros(len(text), bool)
         first[order[np.unique(text[order], return_index=True)[1]]] = True
-        own = label[part.first_row + text]
+        own = toxic[part.first_row + text]
         chosen = first | ((own == 0) & (np.arange(len(text)) % 4 == 0))
-        rows.append(seen[:, chosen])
-        masks.append(mask[:, chosen])
-        labels.append(own[chosen])
-    x, mask, label = np.concatenate(rows, 1), np.concatenate(masks, 1), np.concatenate(labels)
-    order = np.random.default_rng(5).permutation(len(label))[:40_000]
-    model.network = gru.fit(gru.new_parameters(INPUTS, HIDDEN, seed=3), x[:, order], mask[:, order], label[order], 
-                            epochs=max(4, min(40, 120_000 // len(order))), batch=512)
-    return model
+        place = starts[chosen] + np.arange(WINDOW)[:, None]
+        mask = place < stops[chosen]
+        out.append((np.where(mask[..., None], x[np.minimum(place, len(x) - 1)], 0), mask, own[chosen]))
+    return out
+
+
+def train(texts: pa.Array, toxic: np.ndarray) -> Model:
+    """Fit on texts in a fixed order, dealt to ``FOLDS`` parts in turn."""
+    fold = np.arange(len(toxic)) % FOLDS
+    toxic = toxic.astype(np.float32)
+    if any(len(set(toxic[fold != k])) < 2 for k in range(FOLDS)):
+        return Model([])
+    examples = []
+    for k in range(FOLDS):
+        others = Model(_input_weights(texts.filter(pa.array(fold != k)), toxic[fold != k]))
+        examples += _examples(others, texts.filter(pa.array(fold == k)), toxic[fold == k])
+    if not examples:
+        return Model([])
+    x, mask, label = (np.concatenate([e[i] for e in examples], -1 if i else 1) for i in range(3))
+    order = np.random.default_rng(5).permutation(len(label))[:MAX_WINDOWS]
+    network = gru.fit(gru.new_parameters(INPUTS, HIDDEN, seed=3), x[:, order], mask[:, order], label[order],
+                      epochs=max(4, min(40, 120_000 // len(order))), batch=512)
+    return Model(_input_weights(texts, toxic), network)
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> Model:
