@@ -12,6 +12,7 @@ from tractwise.operators.density import kernel_density
 from tractwise.operators.joins import pair_by_rank
 from tractwise.operators.quantiles import approx_group_quantiles as sketch_quantiles
 from tractwise.operators.quantiles import exact_group_quantiles
+from tractwise.operators.regression import least_squares
 from tractwise.operators.resample import bootstrap_mean_intervals
 from tractwise.plans.cohorts import cohort
 from tractwise.plans.features import HAS_BROADBAND_CUT, features_from, shared_features
@@ -27,6 +28,7 @@ LABEL_MEASURES = ("income_median", "hispanic_latino_p", "white_p", "african_amer
 DENSITY_MEASURES = ("female_60_plus_p", "female_20_29_p")
 SCATTER_MEASURES = ("male_60_plus_p", "male_20_29_p", "white_p", "hispanic_latino_p",
                     "african_american_p")
+DRIVER_MEASURES = ("income_median", "white_p", "african_american_p", "hispanic_latino_p")
 SUMMARY_COLUMNS = ("pcat_all", "pcat_10x1", "income_median", "income_moe")
 
 # Preset paired tests: observed cohort, expected cohort, measure and row cap.
@@ -169,6 +171,14 @@ def equal_width_pairs(df: DataFrame, columns=SUMMARY_COLUMNS, bins: int = 10) ->
             .groupBy("col_x", "col_y", "bin_x", "bin_y").agg(F.count(F.lit(1)).alias("n")))
 
 
+def regress_tier(features: DataFrame) -> DataFrame:
+    """Mean tier regressed on income and race shares together: a coefficient and its error per term."""
+    n, coefficients, errors = least_squares(features, TIER, list(DRIVER_MEASURES))
+    return features.sparkSession.createDataFrame(
+        [(term, c, e, n) for term, c, e in zip(("intercept", *DRIVER_MEASURES), coefficients, errors)],
+        "term string, coefficient double, std_error double, n_areas long")
+
+
 # Jobs of (spark, base_dir).
 
 def _paired(spark: SparkSession, base_dir: str, test: str) -> DataFrame:
@@ -235,3 +245,8 @@ def binned_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histograms and pairwise joint counts of the income and tier summary."""
     return equal_width_pairs(income_tier_summary(spark, base_dir))
+
+
+def tier_driver_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How income and race shares each relate to the mean tier while the others are held fixed."""
+    return regress_tier(features_from(spark, base_dir))
