@@ -15,7 +15,7 @@ def test_county_filter_is_pushed_into_the_scan(spark, sf001):
 
 
 def test_feature_table_runs_without_python(spark, sf001):
-    text = plan(reports.county_profile(spark, sf001))
+    text = plan(reports.profile_counties(features.features_from(spark, sf001)))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in text
 

@@ -7,13 +7,16 @@ group, so the plan is a chain of one-to-one joins on ``blockgroup``.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.values import above, share
 from tractwise.plans.profiles import (AGE_SHARE_COLUMNS, COARSE_SHARE_COLUMNS,
                                       RACE_COUNT_COLUMNS, demographic_profile_from)
 from tractwise.plans.tiers import rollup_tiers, tier_records_from, write_tier_records
-from tractwise.session import materialize, new_run_dir
+from tractwise.session import work_root
+from tractwise.sources.tables import tables_state
 
 RACE_SHARE_COLUMNS = tuple(f"{c}_p" for c in RACE_COUNT_COLUMNS)
 TIER_STAT_COLUMNS = ("pcat_all_mean", "pcat_10x1_mean", "pcat_all_median", "pcat_10x1_median")
@@ -26,6 +29,9 @@ FEATURE_COLUMNS = ("blockgroup", *AGE_SHARE_COLUMNS, "pop_tot", "income_median",
                    *COARSE_SHARE_COLUMNS, *RACE_SHARE_COLUMNS, "hispanic_latino_p",
                    "pcat_10x1_mean", "pcat_10x1_median")
 
+SOURCE_TABLES = ("acs_sex_age", "acs_race", "acs_median_income", "acs_income_brackets",
+                 "acs_ethnicity", "crosswalk_responses", "tract_shapes", "tract_tiers")
+
 # Cuts on the mean 10/1 Mbps tier used as broadband labels.
 HAS_BROADBAND_CUT = 4.0
 TIER_ABOVE_3_CUT = 3.0
@@ -63,9 +69,22 @@ def write_feature_table(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     return spark.read.parquet(f"{out_dir}/area_feature_table")
 
 
-def shared_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table checkpointed, for jobs that read it more than once."""
-    return materialize(features_from(spark, base_dir))
+_written: set[str] = set()
+_writing = Lock()
+
+
+def stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written feature table of ``base_dir``, built by the first job that asks for it.
+
+    The folder is named for the state of the source files, so jobs of one application
+    share a table while its sources stay as they are, and any change leads to a new one.
+    """
+    out_dir = f"{work_root(spark)}/area_feature_table/{tables_state(spark, base_dir, SOURCE_TABLES)}"
+    with _writing:
+        if out_dir not in _written:
+            write_feature_table(spark, base_dir, out_dir)
+            _written.add(out_dir)
+    return spark.read.parquet(f"{out_dir}/area_feature_table")
 
 
 def label_broadband(features: DataFrame) -> DataFrame:
@@ -85,10 +104,10 @@ def area_tier_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def area_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the feature table (and the tier records it rests on)."""
-    return write_feature_table(spark, base_dir, new_run_dir(spark, "area_feature_table"))
+    return stored_features(spark, base_dir)
 
 
 def broadband_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broadband labels per block group at the two cuts."""
-    return label_broadband(features_from(spark, base_dir))
+    return label_broadband(stored_features(spark, base_dir))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.values import above, pad_id
-from tractwise.plans.features import TIER_ABOVE_3_CUT, features_from
+from tractwise.plans.features import TIER_ABOVE_3_CUT, stored_features
 from tractwise.plans.profiles import FINE_SHARE_COLUMNS, fine_income_shares
 from tractwise.session import materialize
 from tractwise.sources.crosswalk import BLOCKGROUP_WIDTH
@@ -341,31 +341,31 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reproducible 30% test split of the feature table."""
-    return features_from(spark, base_dir).select(
+    return stored_features(spark, base_dir).select(
         "blockgroup", split_of("blockgroup", TEST_SHARE).alias("split"))
 
 
 def tier_tree_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Depth-3 tree for mean tier above 3: train and test metrics."""
-    model, data = fit_tree(binary_tier_rows(features_from(spark, base_dir)))
+    model, data = fit_tree(binary_tier_rows(stored_features(spark, base_dir)))
     return binary_metrics(score_tree(model, data))
 
 
 def tier_tree_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tier tree's prediction for every train and test block group."""
-    model, data = fit_tree(binary_tier_rows(features_from(spark, base_dir)))
+    model, data = fit_tree(binary_tier_rows(stored_features(spark, base_dir)))
     return score_tree(model, data).select("blockgroup", "split", "actual", "predicted")
 
 
 def multiclass_tier_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Depth-3 tree for the rounded mean tier: accuracy per split."""
-    model, data = fit_tree(multiclass_tier_rows(features_from(spark, base_dir)))
+    model, data = fit_tree(multiclass_tier_rows(stored_features(spark, base_dir)))
     return accuracy_by_split(score_tree(model, data), "actual", "predicted")
 
 
 def tree_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaves of the tier tree with their rule, size and class mix."""
-    model, data = fit_tree(binary_tier_rows(features_from(spark, base_dir)))
+    model, data = fit_tree(binary_tier_rows(stored_features(spark, base_dir)))
     return segments(model, data, spark)
 
 
@@ -413,7 +413,7 @@ def cluster_then_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def knn_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-nearest-neighbour vote of the tier-above-3 label for test block groups."""
-    rows = materialize(binary_tier_rows(features_from(spark, base_dir)))
+    rows = materialize(binary_tier_rows(stored_features(spark, base_dir)))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     return nearest_neighbour_votes(train, test, DEMOGRAPHIC_FEATURES)

@@ -203,21 +203,18 @@ def sentinel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return nonnumeric_tokens(_tables(spark, base_dir))
 
 
-def passed_survey_rows(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Each extract's stored rows that pass validation, unchanged, for later jobs."""
-    return {name: quarantine(df, name)[0] for name, df in _tables(spark, base_dir).items()}
+def write_validated(extracts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write rows that pass to ``out_dir/passed/<extract>``, unchanged, and return the written set-aside rows."""
+    split = {name: quarantine(df, name) for name, df in extracts.items()}
+    for name, (passed, _) in split.items():
+        passed.write.mode("overwrite").parquet(f"{out_dir}/passed/{name}")
+    _union([set_aside for _, set_aside in split.values()]).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return next(iter(extracts.values())).sparkSession.read.parquet(f"{out_dir}/quarantine")
 
 
 def survey_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the six extracts, write the set-aside rows as a table, and return it.
-
-    The rows that pass stay a lazy plan (``passed_survey_rows``), so they are
-    read once, by whichever job consumes them.
-    """
-    out_dir = new_run_dir(spark, "survey_quarantine")
-    set_aside = [quarantine(df, name)[1] for name, df in _tables(spark, base_dir).items()]
-    _union(set_aside).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    """Validate the six extracts, write passed and set-aside rows as tables, and return the latter."""
+    return write_validated(_tables(spark, base_dir), new_run_dir(spark, "survey_quarantine"))
 
 
 def subject_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tractwise.operators.aggregates import null_profile as profile_nulls
 from tractwise.operators.aggregates import pearson, value_counts
 from tractwise.operators.ordering import lowest, page
 from tractwise.plans.cohorts import cohort_names, membership
-from tractwise.plans.features import HAS_BROADBAND_CUT, features_from, label_broadband
+from tractwise.plans.features import HAS_BROADBAND_CUT, stored_features, label_broadband
 from tractwise.plans.tiers import income_tier_summary
 
 TIER = "pcat_10x1_mean"
@@ -95,27 +95,27 @@ def correlate_with_tier(features: DataFrame, columns=CORRELATION_FEATURES) -> Da
 
 def tier_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Block groups per distinct mean tier, in tier order."""
-    return count_tiers(features_from(spark, base_dir))
+    return count_tiers(stored_features(spark, base_dir))
 
 
 def label_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Block groups per value of each broadband label."""
-    return count_labels(label_broadband(features_from(spark, base_dir)))
+    return count_labels(label_broadband(stored_features(spark, base_dir)))
 
 
 def cohort_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows in each preset cohort (and in the whole table)."""
-    return size_cohorts(features_from(spark, base_dir))
+    return size_cohorts(stored_features(spark, base_dir))
 
 
 def cohort_tier_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean tier and broadband share of each preset cohort."""
-    return tier_means_by_cohort(features_from(spark, base_dir))
+    return tier_means_by_cohort(stored_features(spark, base_dir))
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type, NULL and non-NULL counts of every feature-table column."""
-    return profile_nulls(features_from(spark, base_dir))
+    return profile_nulls(stored_features(spark, base_dir))
 
 
 def lowest_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,19 +125,19 @@ def lowest_key_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows 11 to 20 of the feature table in key order."""
-    return page(features_from(spark, base_dir), "blockgroup", offset=10, count=10)
+    return page(stored_features(spark, base_dir), "blockgroup", offset=10, count=10)
 
 
 def county_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Areas, mean income, mean tier and broadband share per county."""
-    return profile_counties(features_from(spark, base_dir))
+    return profile_counties(stored_features(spark, base_dir))
 
 
 def county_tier_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of median income with the mean tier per county."""
-    return correlate_counties(features_from(spark, base_dir))
+    return correlate_counties(stored_features(spark, base_dir))
 
 
 def tier_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of race, ethnicity and income columns with the mean tier."""
-    return correlate_with_tier(features_from(spark, base_dir))
+    return correlate_with_tier(stored_features(spark, base_dir))

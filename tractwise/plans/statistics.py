@@ -15,7 +15,7 @@ from tractwise.operators.quantiles import exact_group_quantiles
 from tractwise.operators.regression import least_squares
 from tractwise.operators.resample import bootstrap_mean_intervals
 from tractwise.plans.cohorts import cohort
-from tractwise.plans.features import HAS_BROADBAND_CUT, features_from, shared_features
+from tractwise.plans.features import HAS_BROADBAND_CUT, stored_features
 from tractwise.plans.tiers import income_tier_summary
 from tractwise.session import materialize
 
@@ -183,7 +183,7 @@ def regress_tier(features: DataFrame) -> DataFrame:
 
 def _paired(spark: SparkSession, base_dir: str, test: str) -> DataFrame:
     observed, expected, measure, cap = PAIRED_TESTS[test]
-    return paired_chi_square(shared_features(spark, base_dir), observed, expected, measure, cap)
+    return paired_chi_square(stored_features(spark, base_dir), observed, expected, measure, cap)
 
 
 def chi_square_income_hispanic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,43 +203,43 @@ def chi_square_broadband_binary(spark: SparkSession, base_dir: str) -> DataFrame
 
 def cohort_independence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Independence of broadband and low- vs upper-income mostly Hispanic cohort."""
-    return cohort_association(features_from(spark, base_dir), "low_income_hispanic",
+    return cohort_association(stored_features(spark, base_dir), "low_income_hispanic",
                               "upper_income_hispanic")
 
 
 def group_mean_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean median income per mean tier with a normal 95% interval."""
-    return mean_intervals(features_from(spark, base_dir))
+    return mean_intervals(stored_features(spark, base_dir))
 
 
 def bootstrap_mean_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean median income per mean tier with a 95% bootstrap interval."""
-    return bootstrap_intervals(shared_features(spark, base_dir))
+    return bootstrap_intervals(stored_features(spark, base_dir))
 
 
 def group_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kernel densities of two age shares per mean tier."""
-    return tier_densities(shared_features(spark, base_dir))
+    return tier_densities(stored_features(spark, base_dir))
 
 
 def group_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact five-number summaries of income and race shares per mean tier."""
-    return tier_distributions(shared_features(spark, base_dir))
+    return tier_distributions(stored_features(spark, base_dir))
 
 
 def approx_group_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based quartiles of income and race shares per mean tier."""
-    return tier_sketch_quantiles(features_from(spark, base_dir))
+    return tier_sketch_quantiles(stored_features(spark, base_dir))
 
 
 def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact five-number summaries per broadband label."""
-    return label_distributions(shared_features(spark, base_dir))
+    return label_distributions(stored_features(spark, base_dir))
 
 
 def binned_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Block-group counts and mean tier on a share x income grid."""
-    return share_income_grid(features_from(spark, base_dir))
+    return share_income_grid(stored_features(spark, base_dir))
 
 
 def pair_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,4 +249,4 @@ def pair_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tier_driver_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """How income and race shares each relate to the mean tier while the others are held fixed."""
-    return regress_tier(features_from(spark, base_dir))
+    return regress_tier(stored_features(spark, base_dir))

@@ -50,7 +50,8 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent = path.rstrip("/").rsplit("/", 1)[0]
-    return reader.option("basePath", parent).parquet(path + "*")
+    # A file stream takes folders or patterns; this pattern matches the one file only.
+    return reader.option("basePath", parent).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _best(order: list[str], payload: list[str]) -> Column:
