@@ -95,6 +95,25 @@ def test_secrets_are_masked_and_harmless_runs_stay(spark):
     assert secret_scan.mask_secrets(frame.limit(0)).count() == 0
 
 
+def _masked(spark, cases: list[str]) -> list[str]:
+    """The cases after masking, among other texts; all values are invented, made up for the test."""
+    rows = [f"text {i} token = \"{hashlib.sha1(str(i).encode()).hexdigest()}\" end" for i in range(30)]
+    rows = cases + rows + [f"order number {10**16 + i * 7919} was sent" for i in range(30)]
+    frame = spark.createDataFrame([(i, t, "a") for i, t in enumerate(rows)], "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(frame).collect()}
+    return [out[i] for i in range(len(cases))]
+
+
+def test_keys_that_stand_alone_are_masked(spark):
+    # Invented keys, made up for the test.
+    issued, random_run = "AKIA" + "Q7RT2MZX4LW9PBN3", "k9Xv2QmL7pRt4Zw8Nb3Yc6Hd1Jf5Gs0A"
+    keys = [f"Use {issued} for the upload.", f"| upload | {random_run} |", random_run, f"It was {random_run}."]
+    harmless = [f"see commit {hashlib.sha1(b'made up').hexdigest()}", "in src/main/java2/org/site/Reader.java", "mail2.example.com answered"]
+    out = _masked(spark, keys + harmless)
+    assert all(secret_scan.MASK in t and issued not in t and random_run not in t for t in out[:4])
+    assert out[4:] == harmless
+
+
 def test_walk_adds_up_to_a_distribution_and_base_score_matches(spark, docs, texts):
     counts = language_model.count_corpus(docs.where("doc_id % 2 = 0"))
     automaton = language_model.compile_automaton(counts)

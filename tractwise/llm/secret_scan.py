@@ -8,9 +8,13 @@ at least ``MIN_WORD_COUNT`` places of the documents.
 
 Train on reviewed findings where there are some (``labelled``).  Without them the
 candidates are labelled by how they are written: a random-looking value assigned
-to a name such as ``token`` or ``password`` is a credential, others are not.  At
-most ``MAX_LABELLED`` rows of each label, chosen by hash, train the forest; if
-either label is missing, no forest can be fitted and the written form decides.
+to a name such as ``token`` or ``password`` is a credential, and so is a key that
+shows it by itself, by the prefix of a known issuer or by a long random run; words
+such as ``commit`` beside a value make it harmless.  At most ``MAX_LABELLED`` rows of
+each label, chosen by hash, train the forest.  It also sees the keys among them without
+their surroundings and beside a harmless word, so that it learns to tell keys that
+stand alone even where texts hold few.  If either label is missing, no forest can be
+fitted and the written form decides.
 
 Everything is DataFrame and Spark ML operations.  Null and empty texts hold no
 candidate; a value that repeats in a text is one finding at its first place; equal
@@ -36,12 +40,17 @@ CREDENTIAL_NAME = r"(?i)(token|secret|passw(or)?d|passphrase|api[_-]?key|access[
 ASSIGNMENT = CREDENTIAL_NAME + r"""\w*["' ]{0,2}[:=]\s*["']?$"""
 HARMLESS_NAME = r"(?i)\b(example|sample|dummy|placeholder|changeme|commit|checksum|sha1|sha256|md5|digest|etag|uuid)\b(?!\.)"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|docs?/)"
+#: Keys whose issuer marks them.
+ISSUED_KEY = (r"^((AKIA|ASIA)[A-Z0-9]{16}\b|gh[opsur]_[A-Za-z0-9]{30}|github_pat_|glpat-|xox[abeprs]-|[sr]k_(live|test)_|sk-[A-Za-z0-9_-]{20}"
+              r"|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|eyJ[A-Za-z0-9_-]{8,}\.eyJ)")
+#: One run without the dots and many slashes of paths and addresses; a full stop may follow it.
+LONE_RUN = r"^[A-Za-z0-9_+/-]{20,}\.?={0,2}$"
 MIN_WORD_COUNT = 5
 MAX_LABELLED = 20_000
 MASK = "[secret]"
 
 FEATURES = ("n_chars", "digits", "uppers", "marks", "class_changes", "vowel_changes", "distinct_chars",
-            "dictionary", "test_path", "credential_before", "assigned", "harmless_beside")
+            "dictionary", "issued", "test_path", "credential_before", "assigned", "harmless_beside")
 
 
 def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
@@ -81,6 +90,7 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
             .withColumn("vowel_changes", _share("value", "(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"))
             .withColumn("distinct_chars", F.size(F.array_distinct(F.split("value", ""))) / F.length("value"))
             .withColumn("dictionary", F.least(F.coalesce("covered", F.lit(0)) / F.length("value"), F.lit(1.0)))
+            .withColumn("issued", F.col("value").rlike(ISSUED_KEY).cast("double"))
             .withColumn("test_path", F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"))
             .withColumn("credential_before", F.col("before").rlike(CREDENTIAL_NAME).cast("double"))
             .withColumn("assigned", F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"))
@@ -88,10 +98,24 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
             .drop("covered"))
 
 
+def shows_itself() -> Column:
+    """Whether a value is written as a key whatever stands beside it."""
+    random = (F.col("digits") > 0.05) & (F.col("dictionary") < 0.3) & (F.col("class_changes") > 0.15) & (F.col("marks") < 0.1)
+    return (F.col("issued") == 1) | (F.col("value").rlike(LONE_RUN) & random)
+
+
 def written_as_credential() -> Column:
     """Label of a candidate that nobody reviewed, by its written form."""
     random = (F.col("digits") > 0.05) & (F.col("dictionary") < 0.5) & (F.col("class_changes") > 0.05)
-    return (F.col("before").rlike(ASSIGNMENT) & random & (F.col("harmless_beside") == 0)).cast("double")
+    return ((F.col("before").rlike(ASSIGNMENT) & random | shows_itself()) & (F.col("harmless_beside") == 0)).cast("double")
+
+
+def _with_lone_keys(training: DataFrame) -> DataFrame:
+    """Add each key that shows itself twice: standing alone, and beside a harmless word."""
+    lone = (training.where((F.col("label") == 1) & shows_itself())
+            .withColumns({"credential_before": F.lit(0.0), "assigned": F.lit(0.0)}))
+    beside = F.explode(F.array(F.lit(0.0), F.lit(1.0)))
+    return training.unionByName(lone.withColumn("harmless_beside", beside).withColumn("label", 1 - F.col("harmless_beside")))
 
 
 def judge(found: DataFrame, words: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -110,10 +134,15 @@ def judge(found: DataFrame, words: DataFrame, labelled: DataFrame | None = None)
     order = F.xxhash64("value", "before")
     training = reviewed.where(F.col("label") == 0).orderBy(order).limit(MAX_LABELLED).unionByName(
         reviewed.where(F.col("label") == 1).orderBy(order).limit(MAX_LABELLED))
+    if labelled is None:
+        training = _with_lone_keys(training)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11).fit(assembler.transform(training))
     scored = forest.transform(assembler.transform(found))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).select(*found.columns, "probability")
+    probability = vector_to_array("probability")[1]
+    if labelled is None:
+        probability = F.when((F.col("issued") == 1) & (F.col("harmless_beside") == 0), 1.0).otherwise(probability)
+    return scored.withColumn("probability", probability).select(*found.columns, "probability")
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
