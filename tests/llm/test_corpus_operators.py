@@ -114,6 +114,12 @@ def test_keys_that_stand_alone_are_masked(spark):
     assert out[4:] == harmless
 
 
+def test_bare_values_after_a_name_are_masked(spark):
+    # Invented settings, made up for the test.
+    out = _masked(spark, ["HOST=localhost\nDB_PASSWORD=Xk9vQ2mL7p\nPORT=5432", "api_key2:Zt4Rb8Wq1n", "see https://site.org/a/page"])
+    assert out == [f"HOST=localhost\nDB_PASSWORD={secret_scan.MASK}\nPORT=5432", f"api_key2:{secret_scan.MASK}", "see https://site.org/a/page"]
+
+
 def test_walk_adds_up_to_a_distribution_and_base_score_matches(spark, docs, texts):
     counts = language_model.count_corpus(docs.where("doc_id % 2 = 0"))
     automaton = language_model.compile_automaton(counts)

@@ -34,7 +34,7 @@ from tractwise.sources.tables import read_table
 
 RUN = r"(?<![A-Za-z0-9_+/.~-])(?=[A-Za-z_+/.~-]{0,200}+[0-9])[A-Za-z0-9_+/.~-]{16,}={0,2}"
 #: The first two conditions follow from the third and rule out most places at once.
-ASSIGNED = r"""(?<=[ "'])(?<=[:=][ "']{1,3})(?<=[A-Za-z]["' ]{0,2}[:=][ "']{1,3})[A-Za-z0-9_+/.~!@$%^&*-]{8,}={0,2}"""
+ASSIGNED = r"""(?<=[:= "'])(?<=[:=][ "']{0,3})(?<=[A-Za-z0-9_]["' ]{0,2}[:=][ "']{0,3})[A-Za-z0-9_+/.~!@$%^&*-]{8,}={0,2}"""
 CANDIDATE = f"{RUN}|{ASSIGNED}"
 CREDENTIAL_NAME = r"(?i)(token|secret|passw(or)?d|passphrase|api[_-]?key|access[_-]?key|credential|auth)"
 ASSIGNMENT = CREDENTIAL_NAME + r"""\w*["' ]{0,2}[:=]\s*["']?$"""
