@@ -120,6 +120,16 @@ def test_bare_values_after_a_name_are_masked(spark):
     assert out == [f"HOST=localhost\nDB_PASSWORD={secret_scan.MASK}\nPORT=5432", f"api_key2:{secret_scan.MASK}", "see https://site.org/a/page"]
 
 
+def test_a_value_is_judged_at_every_place(spark):
+    # An invented value, made up for the test; it first stands inside a longer run and after a harmless word.
+    value = hashlib.sha1(b"made up twice").hexdigest()
+    text = f"é x{value} then commit {value} and much later in this text token = \"{value}\" end"
+    frame = spark.createDataFrame([(text, "a")], "text string, source string")
+    places = {r["start"] for r in secret_scan.candidates(frame).where(F.col("value") == value).collect()}
+    assert places == {m.start() + 1 for m in re.finditer(rf"\b{value}", text)}
+    assert value not in _masked(spark, [text])[0]
+
+
 def test_walk_adds_up_to_a_distribution_and_base_score_matches(spark, docs, texts):
     counts = language_model.count_corpus(docs.where("doc_id % 2 = 0"))
     automaton = language_model.compile_automaton(counts)

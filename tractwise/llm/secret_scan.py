@@ -17,8 +17,9 @@ stand alone even where texts hold few.  If either label is missing, no forest ca
 fitted and the written form decides.
 
 Everything is DataFrame and Spark ML operations.  Null and empty texts hold no
-candidate; a value that repeats in a text is one finding at its first place; equal
-rows each get theirs; extra columns stay as they are.
+candidate.  A value that repeats in a text is judged at each place and is one finding,
+with its first place and its highest probability; equal rows each get theirs; extra
+columns stay as they are.
 """
 
 from __future__ import annotations
@@ -54,11 +55,16 @@ FEATURES = ("n_chars", "digits", "uppers", "marks", "class_changes", "vowel_chan
 
 
 def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
-    """Candidate values of each distinct text and path, with the text on either side."""
+    """Every place of a candidate value in each distinct text and path, with the text on either side."""
     found = (docs.where(F.col(text).rlike(CANDIDATE))
              .select(F.sha2(text, 256).alias("text_key"), F.col(path).cast("string").alias("path"), F.col(text).alias("text"))
-             .withColumn("value", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))))
-             .withColumn("start", F.instr("text", F.col("value"))))
+             .withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
+             .withColumn("gaps", F.split("text", CANDIDATE, -1))
+             .withColumn("next", F.expr("""aggregate(
+                 transform(values, (v, i) -> length(gaps[i]) + length(v)), array(1),
+                 (places, n) -> concat(places, array(element_at(places, -1) + n)))"""))
+             .select("text_key", "path", "text", F.expr(
+                 "inline(transform(values, (v, i) -> struct(v AS value, next[i] + length(gaps[i]) AS start)))")))
     return found.select(
         "text_key", "path", "value", "start",
         F.expr("substring(text, greatest(start - 60, 1), start - greatest(start - 60, 1))").alias("before"),
@@ -149,7 +155,9 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str =
                  path: str = "source") -> DataFrame:
     """Credentials per distinct text: text_key, path, value, start and probability."""
     judged = judge(candidates(docs, text, path), dictionary(docs, text), labelled)
-    return judged.where("probability >= 0.5").select("text_key", "path", "value", "start", "probability")
+    return (judged.groupBy("text_key", "path", "value")
+            .agg(F.min("start").alias("start"), F.max("probability").alias("probability"))
+            .where("probability >= 0.5"))
 
 
 def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
