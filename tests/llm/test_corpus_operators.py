@@ -146,6 +146,23 @@ def test_walk_adds_up_to_a_distribution_and_base_score_matches(spark, docs, text
         assert row["score"] < 0
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.05])
+def test_rare_word_pairs_count_in_the_score(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "MIN_WORD_SHARE", share)
+    train = ["the grey heron waits", *(_sentence(random.Random(i), 400) for i in range(20))]
+    tests = ["the grey heron waits", "heron the waits grey", train[3]]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(frame(tests), language_model.count_corpus(frame(train))).collect()}
+    words = Counter(w for t in train for w in [*t.lower().split(), None])
+    pairs = Counter(p for t in train for p in zip([None, *t.split()], [*t.split(), None]))
+    prior, total = language_model.PRIOR, sum(words.values())
+    for i, t in enumerate(tests):
+        want = sum(math.log10((pairs[a, b] + prior * (words[b] - language_model.DISCOUNT) / total) / (words[a] + prior))
+                   for a, b in zip([None, *t.split()], [*t.split(), None]))
+        assert math.isclose(got[i], want, rel_tol=1e-6)
+    assert got[0] > got[1] + 3
+
+
 def test_lanes_do_not_change_a_score():
     counted = np.random.default_rng(1).integers(97, 101, 5000).astype(np.uint8)
     k, n = np.unique(language_model._packed(counted), return_counts=True)

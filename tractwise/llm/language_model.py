@@ -1,17 +1,21 @@
-"""Score texts with an n-gram model compiled into a weighted backoff automaton.
+"""Score texts with word n-grams that fall back on a spelling automaton.
 
-The model spells texts out: lower-case words, a space after each, an end mark last.
-Its n-grams of up to ``ORDER`` bytes are counted over all training texts and
+Each word is judged by the word before it.  Every pair of words in the training texts
+counts, however rare: a word's chance after another is its count there plus
+``PRIOR`` times its chance anywhere, over the other's count plus ``PRIOR``.  So a
+text's score is a sum over its words and pairs.  Weights of words and pairs above
+``MIN_WORD_SHARE`` of all tokens go to every task; those of all rarer ones are joined.
+
+A word that the training texts lack is spelled out by a weighted backoff automaton,
+which reads lower-case words, a space after each, an end mark last.  Its n-grams of up to ``ORDER`` bytes are counted over all training texts and
 smoothed by absolute discounting.  Each context is a state; an arc that was seen
 carries its probability, any other follows the failure arc to the next shorter
-context and pays that arc's weight.  Scoring walks each text once from left to
+context and pays that arc's weight.  It walks each text once from left to
 right, carrying the state and adding up log-probabilities.  Contexts that make up
 less than ``MIN_CONTEXT_SHARE`` of the training text are left to shorter ones, so
 the automaton has at most ``ORDER / MIN_CONTEXT_SHARE`` states on any corpus.
 
-Beside it stands a plain word-frequency score over the whole vocabulary.  Words
-above ``MIN_WORD_SHARE`` of all tokens go to every task, at most
-``1 / MIN_WORD_SHARE`` of them; counts of all rarer words are joined.
+Beside it stands a plain word-frequency score over the whole vocabulary.
 
 Null and empty texts are a single end mark.  Without training texts every byte and
 word is equally unlikely.
@@ -19,6 +23,7 @@ word is equally unlikely.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +39,8 @@ ORDER = 6
 DISCOUNT = 0.6
 MIN_CONTEXT_SHARE = 1e-5
 MIN_WORD_SHARE = 1e-6
+#: How many sightings after a word its overall frequencies are worth.
+PRIOR = 100.0
 SLICE_BYTES = 4 << 20
 END = 10
 #: Steps that one lane of the walk takes; lanes advance side by side.
@@ -80,21 +87,53 @@ def _packed(stream: np.ndarray) -> np.ndarray:
     return out
 
 
+def _tokens(found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes with 0 at each text's end, the hash of each with the one before it, and the first of each text."""
+    tokens = np.insert(found.hashes, found.bounds[1:], np.uint64(0))
+    # A text begins after the end of the one before it.
+    before = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])[:len(tokens)]
+    pairs = text_arrays.mix(text_arrays.mix(before + np.uint64(1)) + tokens)
+    return tokens, pairs, found.bounds + np.arange(len(found.bounds))
+
+
 def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts of words (kind 0, by hash) and of byte n-grams (kind 1) over all texts; hash 0 is the end."""
+    """Counts over all texts of words (kind 0, by hash), byte n-grams (kind 1) and word pairs (kind 2).
+
+    Hash 0 is the end.  ``word`` is a pair's second word.
+    """
 
     def count(batches):
         for batch in batches:
             for part in text_arrays.slices(batch["text"], SLICE_BYTES):
                 found = text_arrays.words(part)
                 stream, counted, _ = spelled(part, found)
-                for kind, keys in ((0, found.hashes), (1, _packed(stream)[counted])):
-                    keys, n = np.unique(keys, return_counts=True)
-                    if not kind:
-                        keys, n = np.append(keys, np.uint64(0)), np.append(n, part.n_texts)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+                tokens, pairs, _ = _tokens(found)
+                for kind, keys in ((0, tokens), (1, _packed(stream)[counted]), (2, pairs)):
+                    keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+                    word = tokens[at] if kind == 2 else np.zeros(len(keys), np.uint64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["kind", "key", "word", "n"])
+
+    return (docs.select(F.col(text).alias("text")).mapInArrow(count, "kind byte, key long, word long, n long")
+            .groupBy("kind", "key", "word").agg(F.sum("n").alias("n")))
+
+
+def pair_weights(counts: DataFrame, total: int) -> DataFrame:
+    """What each pair of words adds to a score: key, n and weight."""
+    words = counts.where("kind = 0").select(F.col("key").alias("word"), F.col("n").alias("word_n"))
+    gain = F.log10(1 + F.col("n") * F.lit(float(total)) / (PRIOR * (F.col("word_n") - DISCOUNT)))
+    return counts.where("kind = 2").join(words, "word").select("key", "n", gain.cast("float").alias("weight"))
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(count, "kind byte, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted keys among sorted keys, and which of them are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+def _sorted(table: pa.Table, value: str) -> tuple[np.ndarray, np.ndarray]:
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table[value].to_numpy()[order]
 
 
 @dataclass
@@ -189,43 +228,56 @@ def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataF
     words = counts.where("kind = 0")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (kinds + 1)
-    common = words.where((F.col("n") >= total * MIN_WORD_SHARE) & (F.col("n") > 0)).select("key", "n").toArrow()
-    keys = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    sent = spark.sparkContext.broadcast((automaton, keys[order], common["n"].to_numpy()[order]))
+    frequent = (F.col("n") >= total * MIN_WORD_SHARE) & (F.col("n") > 0)
+    common = _sorted(words.where(frequent).select("key", "n").toArrow(), "n")
+    pairs = saved(pair_weights(counts, total), "pair-weights")
+    sent = spark.sparkContext.broadcast((automaton, common, _sorted(pairs.where(frequent).select("key", "weight").toArrow(), "weight")))
+    new_word = math.log10(DISCOUNT * kinds / total) if total else 0.0
     columns = [c for c in docs.columns if c != text]
     given = docs.select(*columns, F.col(text).alias("text"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema),
-                        "n_tokens long", "n_known long", "base_score double", "score double", "rare array<long>"])
+                        "n_tokens long", "n_known long", "base_score double", "score double",
+                        "rare array<struct<key: long, spelled: float>>", "pairs array<long>"])
 
     def score(batches):
-        automaton, keys, n = sent.value
+        automaton, (keys, n), (pair_keys, weights) = sent.value
         for batch in batches:
-            for part in text_arrays.slices(batch["text"], SLICE_BYTES):
+            for part in text_arrays.slices(batch["text"]):
                 found = text_arrays.words(part)
-                stream, counted, first = spelled(part, found)
+                stream, counted, _ = spelled(part, found)
                 gains = np.concatenate([[0], np.cumsum(np.where(counted, automaton.walk(stream), 0), dtype=np.float64)])
-                tokens = np.insert(found.hashes, found.bounds[1:], np.uint64(0))
-                bounds = found.bounds + np.arange(part.n_texts + 1)
-                at = np.minimum(np.searchsorted(keys, tokens), max(len(keys) - 1, 0))
-                known = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-                base = np.zeros(len(tokens))
-                base[known] = np.log10((n[at[known]] + 0.5) / scale)
-                sums, hits = (np.concatenate([[0], np.cumsum(v)]) for v in (base, known))
-                rare = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), pa.array(tokens[~known].view(np.int64)))
+                tokens, pairs, bounds = _tokens(found)
+                ends = ORDER - 1 + np.cumsum(np.insert(found.ends - found.starts + 1, found.bounds[1:], ORDER - 1))
+                spelled_out = np.diff(gains[np.concatenate([[ORDER - 1], ends])]).astype(np.float32)
+                at, known = _find(keys, tokens)
+                base, full = np.zeros(len(tokens)), np.zeros(len(tokens))
+                seen = n[at[known]]
+                base[known] = np.log10((seen + 0.5) / scale)
+                full[known] = np.log10((seen - DISCOUNT) / max(total, 1) * PRIOR / (seen + PRIOR))
+                at, paired = _find(pair_keys, pairs)
+                full[paired] += weights[at[paired]]
+                sums, scores, hits, pair_hits = (np.concatenate([[0], np.cumsum(v)]) for v in (base, full, known, paired))
+                rare = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), pa.StructArray.from_arrays(
+                    [pa.array(tokens[~known].view(np.int64)), pa.array(spelled_out[~known])], ["key", "spelled"]))
+                rare_pairs = pa.ListArray.from_arrays(pa.array((bounds - pair_hits[bounds]).astype(np.int32)), pa.array(pairs[~paired].view(np.int64)))
                 own = batch.slice(part.first_row, part.n_texts)
                 yield pa.RecordBatch.from_arrays(
                     [*(own[c] for c in columns), pa.array(np.diff(bounds)), pa.array(np.diff(hits[bounds]).astype(np.int64)),
-                     pa.array(np.diff(sums[bounds])), pa.array(np.diff(gains[first])), rare],
-                    [*columns, "n_tokens", "n_known", "base_score", "score", "rare"])
+                     pa.array(np.diff(sums[bounds])), pa.array(np.diff(scores[bounds])), rare, rare_pairs],
+                    [*columns, "n_tokens", "n_known", "base_score", "score", "rare", "pairs"])
 
     walked = saved(given.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "walked-texts")
-    rare = (walked.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
-            .groupBy("row").agg(F.count("n").alias("more_known"),
+    chance = (F.col("n") - DISCOUNT) / F.lit(float(max(total, 1))) * PRIOR / (F.col("n") + PRIOR)
+    full = F.when(F.col("n") > 0, F.log10(chance)).otherwise(F.col("spelled") + F.lit(new_word))
+    rare = (walked.select("row", F.expr("inline(rare)")).join(words.select("key", "n"), "key", "left")
+            .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(full).alias("more_score"),
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))).alias("more_base")))
-    return (walked.drop("rare").join(rare, "row", "left")
+    paired = (walked.select("row", F.explode("pairs").alias("key")).join(pairs.select("key", "weight"), "key")
+              .groupBy("row").agg(F.sum("weight").alias("pair_score")))
+    return (walked.drop("rare", "pairs").join(rare, "row", "left").join(paired, "row", "left")
             .withColumn("n_known", F.col("n_known") + F.coalesce("more_known", F.lit(0)))
             .withColumn("base_score", F.col("base_score") + F.coalesce("more_base", F.lit(0.0)))
+            .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)) + F.coalesce("pair_score", F.lit(0.0)))
             .withColumn("train_tokens", F.lit(total).cast("long"))
             .select(*columns, "n_tokens", "n_known", "train_tokens", "base_score", "score"))
 
