@@ -109,12 +109,23 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * inverses[starts])
 
 
-def words(part: TextSlice, fold_case: bool = True) -> Words:
-    """Find and hash the words of a slice; ``fold_case`` treats A-Z as a-z."""
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of a hash array, equal for equal sequences wherever they stand."""
+    powers, _ = _power_tables(len(values) + 1)
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=prefix[1:])
+    return span_hashes(prefix, starts, ends)
+
+
+def words(part: TextSlice, fold_case: bool = True, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Find and hash the words of a slice; ``fold_case`` treats A-Z as a-z.
+
+    ``word_bytes`` tells for each of the 256 byte values whether words hold it.
+    """
     if not len(part.data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(0, np.uint64), np.zeros(part.n_texts + 1, np.int64))
-    inside = _IS_WORD[part.data]
+    inside = word_bytes[part.data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
