@@ -23,7 +23,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -32,7 +32,6 @@ from tractwise.sources.tables import read_table
 
 ARITY = 3
 STORED_LEVELS = 5
-_BLOCK = ARITY ** STORED_LEVELS
 _PROOF = ArrayType(StructType().add("before", "string").add("after", "string"))
 
 
@@ -63,35 +62,35 @@ def _parents(nodes: list[str]) -> list[str]:
     return [hashlib.sha256("".join(nodes[k:k + ARITY]).encode()).hexdigest() for k in range(0, len(nodes), ARITY)]
 
 
-def _subtrees(nodes: DataFrame):
-    return nodes.groupBy("tree", F.expr(f"place DIV {_BLOCK}").alias("subtree"))
+def _subtrees(nodes: DataFrame, step: int) -> GroupedData:
+    return nodes.groupBy("tree", F.expr(f"place DIV {ARITY ** step}").alias("subtree"))
 
 
-def _top(key: tuple, nodes: pa.Table) -> pa.Table:
+def _top(step: int, key: tuple, nodes: pa.Table) -> pa.Table:
     """The top node of one subtree."""
     nodes = nodes.sort_by("place")
     level = nodes["node"].to_pylist()
     height = nodes["height"][0].as_py()
-    for _ in range(min(STORED_LEVELS, height)):
+    for _ in range(min(step, height)):
         level = _parents(level)
-    return pa.table({"tree": [key[0].as_py()], "place": [key[1].as_py()], "height": pa.array([max(0, height - STORED_LEVELS)], "int32"), "node": level})
+    return pa.table({"tree": [key[0].as_py()], "place": [key[1].as_py()], "height": pa.array([max(0, height - step)], "int32"), "node": level})
 
 
-def _stored_levels(leaves: DataFrame) -> list[DataFrame]:
-    """Nodes of every ``STORED_LEVELS``-th level of all trees, the roots last."""
+def _stored(leaves: DataFrame, step: int) -> list[DataFrame]:
+    """Nodes of every ``step``-th level of all trees, the roots last."""
     levels = [leaves]
-    for _ in range(0, leaves.agg(F.max("height")).first()[0] or 0, STORED_LEVELS):
-        levels.append(saved(_subtrees(levels[-1].select("tree", "place", "height", "node")).applyInArrow(
-            _top, "tree long, place long, height int, node string"), "tree-level"))
+    for _ in range(0, leaves.agg(F.max("height")).first()[0] or 0, step):
+        levels.append(saved(_subtrees(levels[-1].select("tree", "place", "height", "node"), step).applyInArrow(
+            lambda key, nodes: _top(step, key, nodes), "tree long, place long, height int, node string"), "tree-level"))
     return levels
 
 
-def _with_proofs(key: tuple, nodes: pa.Table, tops: pa.Table) -> pa.Table:
+def _with_proofs(step: int, nodes: pa.Table, tops: pa.Table) -> pa.Table:
     """Give each node of a subtree its siblings up to the subtree's top, and the top's own proof."""
     nodes = nodes.sort_by("place")
     level = nodes["node"].to_pylist()
     pairs = []
-    for _ in range(min(STORED_LEVELS, nodes["height"][0].as_py())):
+    for _ in range(min(step, nodes["height"][0].as_py())):
         runs = [at - at % ARITY for at in range(len(level))]
         pairs.append([{"before": "".join(level[run:at]), "after": "".join(level[at + 1:run + ARITY])} for at, run in enumerate(runs)])
         level = _parents(level)
@@ -101,19 +100,21 @@ def _with_proofs(key: tuple, nodes: pa.Table, tops: pa.Table) -> pa.Table:
     return nodes.append_column("proof", pa.array(proofs, kind))
 
 
-def _proofs(levels: list[DataFrame], roots: DataFrame) -> DataFrame:
+def _proofs(levels: list[DataFrame], roots: DataFrame, step: int) -> DataFrame:
     """The lowest level with ``proof``, given the proofs of the roots (tree, proof)."""
     found = roots.select("tree", F.lit(0).cast("long").alias("subtree"), "proof")
     for nodes in reversed(levels[:-1]):
         schema = StructType([*nodes.schema.fields, StructField("proof", _PROOF)])
-        with_proofs = _subtrees(nodes).cogroup(found.groupBy("tree", "subtree")).applyInArrow(_with_proofs, schema)
+        with_proofs = _subtrees(nodes, step).cogroup(found.groupBy("tree", "subtree")).applyInArrow(
+            lambda nodes, tops: _with_proofs(step, nodes, tops), schema)
         if nodes is levels[0]:
             return with_proofs
         found = saved(with_proofs.select("tree", F.col("place").alias("subtree"), "proof"), "tree-proofs")
     return levels[0].join(roots, "tree")
 
 
-def manifest(leaves: DataFrame, group: str = "source", doc_id: str = "doc_id", leaf: str = "leaf") -> DataFrame:
+def manifest(leaves: DataFrame, group: str = "source", doc_id: str = "doc_id", leaf: str = "leaf",
+             stored_levels: int = STORED_LEVELS) -> DataFrame:
     """Add ``subroot``, ``root`` and ``proof`` to rows that hold a document's digest.
 
     ``proof`` lists, level by level, the siblings before and after the node on the way to the root.
@@ -127,15 +128,15 @@ def manifest(leaves: DataFrame, group: str = "source", doc_id: str = "doc_id", l
     named = groups.withColumnRenamed("group", "own")
     placed = rows.join(named, F.col("group").eqNullSafe(F.col("own"))).select(
         "tree", (F.col("at") - F.col("first")).alias("place"), "height", "node", "row")
-    levels = _stored_levels(saved(placed, "placed-leaves"))
+    levels = _stored(saved(placed, "placed-leaves"), stored_levels)
 
     subroots = levels[-1].select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), "node")
     height = _height(F.lit(subroots.count()))
-    upper = _stored_levels(saved(subroots.select("tree", "place", height.alias("height"), "node"), "subroots"))
+    upper = _stored(saved(subroots.select("tree", "place", height.alias("height"), "node"), "subroots"), stored_levels)
     top = upper[-1].select("tree", F.array().cast(_PROOF).alias("proof"))
     root = upper[-1].first()
-    known = saved(_proofs(upper, top).select(F.col("place").alias("tree"), F.col("node").alias("subroot"), "proof"), "subroot-proofs")
-    return (_proofs(levels, known.drop("subroot")).join(known.drop("proof"), "tree")
+    known = saved(_proofs(upper, top, stored_levels).select(F.col("place").alias("tree"), F.col("node").alias("subroot"), "proof"), "subroot-proofs")
+    return (_proofs(levels, known.drop("subroot"), stored_levels).join(known.drop("proof"), "tree")
             .select("row.*", "subroot", F.lit(root and root["node"]).alias("root"), "proof"))
 
 
