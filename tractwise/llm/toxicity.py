@@ -14,6 +14,8 @@ Null and empty texts score 0; without both labels no text is toxic.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -116,11 +118,14 @@ def _input_weights(texts: pa.Array, toxic: np.ndarray) -> list[tuple[np.ndarray,
     seen = [([], []) for _ in range(INPUTS)]
     for part in text_arrays.slices(texts):
         found = text_arrays.words(part)
-        label = toxic[part.first_row:part.first_row + part.n_texts]
+        label = toxic[part.first_row:part.first_row + part.n_texts].astype(bool)
         for (own, kinds), hashes in zip(seen, _input_keys(part, found)):
-            for row in range(part.n_texts):
-                own.append(np.unique(hashes[found.bounds[row]:found.bounds[row + 1]]))
-                kinds.append(np.full(len(own[-1]), label[row]))
+            order = np.lexsort((hashes, found.text_of))
+            text, hashes = found.text_of[order], hashes[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+            own.append(hashes[new])
+            kinds.append(label[text[new]])
     n_bad = int(toxic.sum())
     out = []
     for own, kinds in seen:
@@ -133,30 +138,25 @@ def _input_weights(texts: pa.Array, toxic: np.ndarray) -> list[tuple[np.ndarray,
     return out
 
 
-def _examples(model: Model, texts: pa.Array, toxic: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Inputs, mask and label of windows that stand for their texts.
+def _examples(model: Model, texts: pa.Array, toxic: np.ndarray) -> Iterator[tuple[text_arrays.TextSlice, np.ndarray, np.ndarray, np.ndarray]]:
+    """First word, end and label of windows that stand for their texts, slice by slice.
 
     Of a toxic text the window with the strongest words is the toxic one; of a clean text
     that window and every fourth other show what harmless text looks like.
     """
-    out = []
     for part in text_arrays.slices(texts):
         found = text_arrays.words(part)
-        x = model.inputs(part, found)
         starts, text, stops = windows(found.bounds)
         if not len(starts):
             continue
-        before = np.concatenate([[0], np.cumsum(x.sum(1, dtype=np.float64))])
+        before = np.concatenate([[0], np.cumsum(model.inputs(part, found).sum(1, dtype=np.float64))])
         strength = before[np.minimum(starts + WINDOW, stops)] - before[starts]
         order = np.lexsort((-strength, text))
         first = np.zeros(len(text), bool)
         first[order[np.unique(text[order], return_index=True)[1]]] = True
         own = toxic[part.first_row + text]
         chosen = first | ((own == 0) & (np.arange(len(text)) % 4 == 0))
-        place = starts[chosen] + np.arange(WINDOW)[:, None]
-        mask = place < stops[chosen]
-        out.append((np.where(mask[..., None], x[np.minimum(place, len(x) - 1)], 0), mask, own[chosen]))
-    return out
+        yield part, starts[chosen], stops[chosen], own[chosen]
 
 
 def train(texts: pa.Array, toxic: np.ndarray) -> Model:
@@ -168,25 +168,47 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     examples = []
     for k in range(FOLDS):
         others = Model(_input_weights(texts.filter(pa.array(fold != k)), toxic[fold != k]))
-        examples += _examples(others, texts.filter(pa.array(fold == k)), toxic[fold == k])
+        examples += [(others, *e) for e in _examples(others, texts.filter(pa.array(fold == k)), toxic[fold == k])]
     if not examples:
         return Model([])
-    x, mask, label = (np.concatenate([e[i] for e in examples], -1 if i else 1) for i in range(3))
+    # Inputs are made for the drawn windows only, so memory does not grow with the texts' length.
+    label = np.concatenate([own for *_, own in examples])
     order = np.random.default_rng(5).permutation(len(label))[:MAX_WINDOWS]
-    network = gru.fit(gru.new_parameters(INPUTS, HIDDEN, seed=3), x[:, order], mask[:, order], label[order],
+    column = np.full(len(label), -1)
+    column[order] = np.arange(len(order))
+    x, mask = np.zeros((WINDOW, len(order), INPUTS), np.float32), np.zeros((WINDOW, len(order)), bool)
+    for (others, part, starts, stops, _), at in zip(examples, np.split(column, np.cumsum([len(e[-1]) for e in examples])[:-1])):
+        inputs = others.inputs(part, text_arrays.words(part))
+        place = starts[at >= 0] + np.arange(WINDOW)[:, None]
+        inside = place < stops[at >= 0]
+        mask[:, at[at >= 0]] = inside
+        x[:, at[at >= 0]] = np.where(inside[..., None], inputs[np.minimum(place, len(inputs) - 1)], 0)
+    network = gru.fit(gru.new_parameters(INPUTS, HIDDEN, seed=3), x, mask, label[order],
                       epochs=max(4, min(40, 120_000 // len(order))), batch=512)
     return Model(_input_weights(texts, toxic), network)
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on a bounded sample of labelled documents: (doc_id, text) and (doc_id, toxic)."""
+    """Fit on a bounded sample of labelled documents: (doc_id, text) and (doc_id, toxic).
+
+    The sample trains the model in one task, so that the Spark driver holds no more than the model.
+    """
+
+    def fit(batches):
+        batches = list(batches)
+        if batches:
+            table = pa.Table.from_batches(batches)
+            ids = table["doc_id"].to_numpy()
+            table = table.take(pa.array(np.lexsort((ids // 2, mixed_order(ids)))))
+            model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
     order = F.xxhash64(F.lit(7), "doc_id")
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
     sample = known.where("toxic = 1").orderBy(order).limit(MAX_LABELLED).unionByName(
         known.where("toxic = 0").orderBy(order).limit(MAX_LABELLED))
-    table = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow()
-    table = table.take(pa.array(np.lexsort((table["doc_id"].to_numpy() // 2, mixed_order(table["doc_id"].to_numpy())))))
-    return train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+    fitted = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else Model([])
 
 
 def mixed_order(ids: np.ndarray) -> np.ndarray:
