@@ -18,7 +18,7 @@ from .conftest import data_root, rows_of_spark
 
 def test_reports_share_one_feature_table_until_a_source_changes(spark, tmp_path, monkeypatch):
     for name in SOURCE_TABLES:
-        shutil.copy(data_root() / "sf0.001" / f"{name}.parquet", tmp_path)
+        shutil.copyfile(data_root() / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     built = []
     write = features.write_feature_table
     monkeypatch.setattr(features, "write_feature_table", lambda *args: built.append(args) or write(*args))
