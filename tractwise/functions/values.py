@@ -87,8 +87,9 @@ def sentinels_to_null(c: str | Column, tokens=SUPPRESSION_TOKENS) -> Column:
 
 
 def pad_id(c: str | Column, width: int) -> Column:
-    """A numeric id as zero-padded text; longer ids are kept whole, never truncated."""
-    return F.format_string(f"%0{width}d", col(c).cast("bigint"))
+    """A numeric id as zero-padded text, NULL for NULL; longer ids are kept whole, never truncated."""
+    number = col(c).cast("bigint")
+    return F.when(number.isNotNull(), F.format_string(f"%0{width}d", number))
 
 
 def share(part: str | Column, total: str | Column) -> Column:

@@ -45,16 +45,16 @@ def join_area_tiers(demographics: DataFrame, rollup: DataFrame) -> DataFrame:
     return with_shares.join(rollup, "blockgroup").select(*AREA_TIER_COLUMNS)
 
 
-def area_tiers_from(spark: SparkSession, base_dir: str, records: DataFrame | None = None
-                    ) -> DataFrame:
+def area_tiers_from(spark: SparkSession, base_dir: str, records: DataFrame | None = None,
+                    areas: DataFrame | None = None) -> DataFrame:
     records = records if records is not None else tier_records_from(spark, base_dir)
-    return join_area_tiers(demographic_profile_from(spark, base_dir), rollup_tiers(records))
+    return join_area_tiers(demographic_profile_from(spark, base_dir, areas), rollup_tiers(records))
 
 
-def features_from(spark: SparkSession, base_dir: str, records: DataFrame | None = None
-                  ) -> DataFrame:
-    """The 26-column feature table as a lazy plan."""
-    return area_tiers_from(spark, base_dir, records).select(*FEATURE_COLUMNS)
+def features_from(spark: SparkSession, base_dir: str, records: DataFrame | None = None,
+                  areas: DataFrame | None = None) -> DataFrame:
+    """The 26-column feature table as a lazy plan, for all areas or for those in ``areas``."""
+    return area_tiers_from(spark, base_dir, records, areas).select(*FEATURE_COLUMNS)
 
 
 def write_feature_table(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

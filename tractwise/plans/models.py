@@ -7,6 +7,7 @@ block-group key, so it does not change with partitioning or retries.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import reduce
 
@@ -163,6 +164,46 @@ def segments(model, data: DataFrame, spark: SparkSession) -> DataFrame:
                         .otherwise(0)))
 
 
+def _tree_tests(model) -> list[tuple[int, float]]:
+    """Feature number and threshold of every test in the tree."""
+    tests = (_TEST.search(line) for line in model.toDebugString.splitlines() if line.lstrip().startswith("If"))
+    return [(int(test[1]), float(test[3])) for test in tests]
+
+
+def shuffled_accuracy(model, data: DataFrame, names) -> DataFrame:
+    """Per feature: how often the tree tests it, its accuracy, and the accuracy expected once the feature is shuffled.
+
+    The tree sees of a feature only which thresholds it passes.  Shuffled, a row's value falls between
+    two thresholds as often as values of all rows do, so the mean over all orders is exact: the
+    accuracy with every row moved between two thresholds, weighted by the share of rows found there.
+    No column is gathered or sorted, and each row is scored at most once per threshold and feature.
+    """
+    spark = data.sparkSession
+    tests = _tree_tests(model)
+    between = []
+    for feature in sorted({f for f, _ in tests}):
+        cuts = [-math.inf, *sorted({cut for f, cut in tests if f == feature}), math.inf]
+        between += [(feature, low, high) for low, high in zip(cuts, cuts[1:])]
+    right = (F.col("prediction") == F.col("actual")).cast("double")
+    accuracy = model.transform(data).agg(F.avg(right)).first()[0]
+    counts = spark.createDataFrame([(i, name, sum(f == i for f, _ in tests)) for i, name in enumerate(names)],
+                                   "place int, feature string, n_splits int")
+    if not between:
+        same = F.lit(accuracy).cast("double")
+        return counts.select("feature", "n_splits", same.alias("accuracy"), same.alias("shuffled_accuracy"))
+    spans = F.array(*[F.struct(F.lit(f).alias("place"), F.lit(low).alias("low"), F.lit(high).alias("high")) for f, low, high in between])
+    moved = data.select("actual", *names, F.inline(spans))
+    own = F.element_at(F.array(*[F.col(name).cast("double") for name in names]), F.col("place") + 1)
+    moved = moved.withColumn("found", ((own > F.col("low")) & (own <= F.col("high"))).cast("double")).select(
+        "actual", "place", "high", "found",
+        *[F.when(F.col("place") == i, F.col("high")).otherwise(F.col(name)).alias(name) for i, name in enumerate(names)])
+    expected = (model.transform(_assemble(moved, names)).groupBy("place", "high")
+                .agg((F.avg(right) * F.avg("found")).alias("part")).groupBy("place").agg(F.sum("part").alias("shuffled")))
+    return counts.join(expected, "place", "left").select(
+        "feature", "n_splits", F.lit(accuracy).cast("double").alias("accuracy"),
+        F.when(F.col("n_splits") == 0, F.lit(accuracy)).otherwise(F.col("shuffled")).cast("double").alias("shuffled_accuracy"))
+
+
 # Logistic regression on income shares, with the supplied label.
 
 def supplied_labels(labels: DataFrame) -> DataFrame:
@@ -369,6 +410,12 @@ def tree_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments(model, data, spark)
 
 
+def tier_tree_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the tier tree's accuracy on test rows owes to each feature."""
+    model, data = fit_tree(binary_tier_rows(stored_features(spark, base_dir)))
+    return shuffled_accuracy(model, data.where(F.col("split") == "test"), DEMOGRAPHIC_FEATURES)
+
+
 def income_logit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalised logistic regression of the supplied label on income shares: metrics."""
     model, data = income_logit(spark, base_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.values import (count_sql, decode_median_income, is_decimal,
                                         share_sql, to_decimal, valid_or_null_sql, valid_sql)
-from tractwise.sources.survey import area_rows
+from tractwise.sources.survey import KEY, area_rows
 from tractwise.sources.tables import read_table
 
 MIN_HOUSEHOLDS = 99
@@ -158,14 +158,16 @@ def join_demographics(age_sex: DataFrame, race: DataFrame, income_median: DataFr
                          "income_median", *COARSE_SHARE_COLUMNS, "hispanic_latino")
 
 
-def demographic_profile_from(spark: SparkSession, base_dir: str) -> DataFrame:
+def demographic_profile_from(spark: SparkSession, base_dir: str, areas: DataFrame | None = None) -> DataFrame:
+    """The joined profiles of all areas, or of those in ``areas`` (blockgroup)."""
+    def extract(name: str) -> DataFrame:
+        rows = read_table(spark, base_dir, name)
+        return rows if areas is None else rows.join(areas.withColumnRenamed("blockgroup", KEY), KEY, "left_semi")
+
     return join_demographics(
-        age_sex_shares(read_table(spark, base_dir, "acs_sex_age")),
-        race_counts(read_table(spark, base_dir, "acs_race")),
-        clean_median_income(read_table(spark, base_dir, "acs_median_income")),
-        coarse_income_shares(read_table(spark, base_dir, "acs_income_brackets")),
-        ethnicity_counts(read_table(spark, base_dir, "acs_ethnicity")),
-    )
+        age_sex_shares(extract("acs_sex_age")), race_counts(extract("acs_race")),
+        clean_median_income(extract("acs_median_income")), coarse_income_shares(extract("acs_income_brackets")),
+        ethnicity_counts(extract("acs_ethnicity")))
 
 
 # Jobs of (spark, base_dir).

@@ -141,13 +141,14 @@ def keys_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames).distinct()
 
 
-def cover_keys(keys: DataFrame, base: DataFrame) -> DataFrame:
-    """n_keys, n_matched and n_unmatched per source against the base extract's keys."""
+def cover_keys(keys: DataFrame, base: DataFrame, sources: tuple[str, ...]) -> DataFrame:
+    """n_keys, n_matched and n_unmatched of every source against the base extract's keys; NULL is no key."""
     ref = data_rows(base).select(F.col(KEY).alias("key")).distinct() \
         .withColumn("_hit", F.lit(True))
-    flagged = keys.join(ref, "key", "left")
+    named = keys.sparkSession.createDataFrame([(s,) for s in sources], "source string").withColumn("key", F.lit(None).cast("string"))
+    flagged = keys.unionByName(named).join(ref, "key", "left")
     return flagged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_keys"),
+        F.count("key").alias("n_keys"),
         F.count_if(F.col("_hit").isNotNull()).alias("n_matched")).select(
         "source", "n_keys", "n_matched", (F.col("n_keys") - F.col("n_matched")).alias("n_unmatched"))
 
@@ -224,7 +225,8 @@ def subject_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys per source and how many the sex-by-age extract also has."""
-    return cover_keys(keys_by_source(spark, base_dir), read_table(spark, base_dir, COVERAGE_BASE_TABLE))
+    return cover_keys(keys_by_source(spark, base_dir), read_table(spark, base_dir, COVERAGE_BASE_TABLE),
+                      (*SURVEY_TABLES, "crosswalk_responses", "area_labels"))
 
 
 def bracket_labels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tractwise.session import new_run_dir
 from tractwise.sources.crosswalk import (TRACT_WIDTH, latest_pages, listed_rows,
                                          rejected_responses)
 from tractwise.functions.values import pad_id
+from tractwise.sources.files import csv_lines, deliver_csv
 from tractwise.sources.survey import area_rows
 from tractwise.sources.tables import read_table
 
@@ -23,9 +24,14 @@ TIER_RECORD_COLUMNS = ("tract", "blockgroup", "shape_part", "aland", "awater",
                        "pcat_all", "pcat_10x1")
 
 
-def tier_records(responses: DataFrame, shapes: DataFrame, tiers: DataFrame) -> DataFrame:
-    """One row per crosswalk row x shape row x tier row of the same tract (repeats multiply)."""
+def tier_records(responses: DataFrame, shapes: DataFrame, tiers: DataFrame, areas: DataFrame | None = None) -> DataFrame:
+    """One row per crosswalk row x shape row x tier row of the same tract (repeats multiply).
+
+    ``areas`` (blockgroup) limits the records to some block groups.
+    """
     crosswalk = listed_rows(latest_pages(responses))
+    if areas is not None:
+        crosswalk = crosswalk.join(areas, "blockgroup", "left_semi")
     shape_rows = shapes.select(F.col("geoid").alias("tract"), "shape_part", "aland", "awater")
     tier_rows = tiers.select(pad_id("tractcode", TRACT_WIDTH).alias("tract"),
                              "pcat_all", "pcat_10x1")
@@ -98,6 +104,16 @@ def tier_gaps(responses: DataFrame, shapes: DataFrame, tiers: DataFrame) -> Data
         F.count_if(no_shape | no_tier).alias("n_without_tier_record"))
 
 
+def deliver_records(records: DataFrame, path: str) -> DataFrame:
+    """Write tier records as CSV by county, and count lines and bytes per county in the written files."""
+    county = F.substring("blockgroup", 1, 5)
+    deliver_csv(records.select(*TIER_RECORD_COLUMNS), path, county=county)
+    lines = csv_lines(records.sparkSession, path, list(TIER_RECORD_COLUMNS))
+    named = F.substring(F.split_part("value", F.lit(","), F.lit(2)), 1, 5)
+    return lines.groupBy(F.nullif(named, F.lit("")).alias("county")).agg(
+        F.count("*").alias("n_records"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
+
+
 # Jobs of (spark, base_dir).
 
 def tract_tier_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,6 +121,11 @@ def tract_tier_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_tier_records(spark, base_dir, new_run_dir(spark, "tract_tier_crosswalk"))
 
 
+def tier_records_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliver the tier records as CSV files by county, with counts taken from the files."""
+    return deliver_records(tier_records_from(spark, base_dir), f"{new_run_dir(spark, 'tier_records_delivery')}/tier_records")
+
+
 def crosswalk_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (tract, blockgroup) pairs of the chosen crosswalk pages, with listing counts.
 
