@@ -130,52 +130,36 @@ def test_a_value_is_judged_at_every_place(spark):
     assert value not in _masked(spark, [text])[0]
 
 
-def test_walk_adds_up_to_a_distribution_and_base_score_matches(spark, docs, texts):
-    counts = language_model.count_corpus(docs.where("doc_id % 2 = 0"))
-    automaton = language_model.compile_automaton(counts)
-    seen = automaton.symbols > 0
-    total = (10.0 ** automaton.gain)[:, 1:].sum(1) + (10.0 ** automaton.gain[:, 0]) * (~seen).sum()
-    assert np.allclose(total, 1, atol=1e-3)
+@pytest.mark.parametrize("size", [16 << 20, 3000])
+def test_scores_equal_a_plain_backoff_model(docs, texts, monkeypatch, size):
+    """Small groups and ranges give the same scores; a third of the words are new to the model."""
+    monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", size)
     words = lambda t: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]
-    known = Counter(w for i, t in enumerate(texts) if i % 2 == 0 for w in words(t))
+    train = [words(t) for i, t in enumerate(texts) if i % 2 == 0]
+    known = Counter(w for own in train for w in own)
+    pairs = Counter(p for own in train for p in zip([None, *own], own))
     n, v = sum(known.values()), len(known)
-    for row in language_model.score_texts(docs.where("doc_id % 2 = 1").select("doc_id", "text"), counts).collect():
+    root = lambda w: (known[w] - language_model.DISCOUNT) / n if w in known else language_model.DISCOUNT * v / n
+    after = lambda a, b: (pairs[a, b] + language_model.PRIOR * root(b)) / (known[a] + language_model.PRIOR)
+    assert math.isclose(sum(after("ba", w) for w in [*known, "new"]), 1)
+
+    given = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).withColumn("score", F.lit("replaced"))
+    out = language_model.score_texts(given, F.col("doc_id") % 2 == 0)
+    assert set(given.columns) - {"text"} <= set(out.columns)
+    rows = out.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         own = words(texts[row["doc_id"]])
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in known for w in own), n)
         assert math.isclose(row["base_score"], sum(math.log10((known[w] + 0.5) / (n + 0.5 * (v + 1))) for w in own), rel_tol=1e-9)
-        assert row["score"] < 0
-
-
-@pytest.mark.parametrize("share", [1e-6, 0.05])
-def test_rare_word_pairs_count_in_the_score(spark, monkeypatch, share):
-    monkeypatch.setattr(language_model, "MIN_WORD_SHARE", share)
-    train = ["the grey heron waits", *(_sentence(random.Random(i), 400) for i in range(20))]
-    tests = ["the grey heron waits", "heron the waits grey", train[3]]
-    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(frame(tests), language_model.count_corpus(frame(train))).collect()}
-    words = Counter(w for t in train for w in [*t.lower().split(), None])
-    pairs = Counter(p for t in train for p in zip([None, *t.split()], [*t.split(), None]))
-    prior, total = language_model.PRIOR, sum(words.values())
-    for i, t in enumerate(tests):
-        want = sum(math.log10((pairs[a, b] + prior * (words[b] - language_model.DISCOUNT) / total) / (words[a] + prior))
-                   for a, b in zip([None, *t.split()], [*t.split(), None]))
-        assert math.isclose(got[i], want, rel_tol=1e-6)
-    assert got[0] > got[1] + 3
-
-
-def test_lanes_do_not_change_a_score():
-    counted = np.random.default_rng(1).integers(97, 101, 5000).astype(np.uint8)
-    k, n = np.unique(language_model._packed(counted), return_counts=True)
-    rows = []
-    for length in range(language_model.ORDER):
-        grams, at = np.unique(k & np.uint64((1 << 8 * (length + 1)) - 1), return_inverse=True)
-        rows.append((np.full(len(grams), length), (grams >> np.uint64(8)).astype(int), (grams & np.uint64(255)).astype(int), np.bincount(at, n).astype(int)))
-    columns = [np.concatenate(c) for c in zip(*rows)]
-    order = np.lexsort((columns[1], columns[0]))
-    automaton = language_model._automaton(*(c[order] for c in columns))
-    whole = automaton.walk(counted)
-    shifted = automaton.walk(counted[300:])
-    assert np.allclose(whole[310:], shifted[10:])
+        assert math.isclose(row["score"], sum(math.log10(after(a, b)) for a, b in zip([None, *own], own)), rel_tol=1e-9)
+
+
+def test_scores_without_texts_or_training(docs):
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    assert {r["score"] for r in language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()} == {0.0}
+    assert language_model.score_texts(docs, F.lit(True)).count() == docs.count()
 
 
 def _shingles(text: str | None, size: int) -> frozenset:

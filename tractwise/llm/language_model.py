@@ -1,293 +1,181 @@
-"""Score texts with word n-grams that fall back on a spelling automaton.
-
-Each word is judged by the word before it.  Every pair of words in the training texts
-counts, however rare: a word's chance after another is its count there plus
-``PRIOR`` times its chance anywhere, over the other's count plus ``PRIOR``.  So a
-text's score is a sum over its words and pairs.  Weights of words and pairs above
-``MIN_WORD_SHARE`` of all tokens go to every task; those of all rarer ones are joined.
-
-A word that the training texts lack is spelled out by a weighted backoff automaton,
-which reads lower-case words, a space after each, an end mark last.  Its n-grams of up to ``ORDER`` bytes are counted over all training texts and
-smoothed by absolute discounting.  Each context is a state; an arc that was seen
-carries its probability, any other follows the failure arc to the next shorter
-context and pays that arc's weight.  It walks each text once from left to
-right, carrying the state and adding up log-probabilities.  Contexts that make up
-less than ``MIN_CONTEXT_SHARE`` of the training text are left to shorter ones, so
-the automaton has at most ``ORDER / MIN_CONTEXT_SHARE`` states on any corpus.
-
-Beside it stands a plain word-frequency score over the whole vocabulary.
-
-Null and empty texts are a single end mark.  Without training texts every byte and
-word is equally unlikely.
+"""Score texts with a weighted backoff automaton over words.
+
+Every word of the training texts is a state: that in which the next word is read.
+A word that followed it there has an arc of its own, however rare the pair.  For any other
+word the failure arc leads to the root, at a cost, and the root has an arc for every known
+word and one for all new words together.  A text is walked once from left to right; the
+state carries over from word to word and the arcs' log-probabilities add up.
+
+After ``a``, the chance of ``b`` is its count there plus ``PRIOR`` times its chance at the
+root, over the count of ``a`` plus ``PRIOR``.  At the root each known word gives up ``DISCOUNT``
+of its count to new words.  So the chances in each state add up to one.
+
+The automaton of a large corpus fits no single machine, and no text needs all of it.  Texts
+are dealt to groups of about ``GROUP_BYTES``.  A group sends its distinct words and pairs with their
+counts to the tasks that each hold one range of hashes, and gets the corpus-wide counts
+back in the same order.  From these it compiles the part of the automaton that its own texts can
+reach.  No word, pair or context is left out at any size.
+
+Words ignore A-Z case.  Each text ends with an end mark, which is a word, and
+begins in the end mark's state; null and empty texts are a single end mark.  Without training texts there is
+one event, a new word, and every score is 0.  Repeated rows are counted and scored each for itself.  Pairs are told apart
+by 32 bits within their range, so about one new pair in a thousand passes for a known one.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tractwise.llm import text_arrays
 from tractwise.llm.tables import saved
 from tractwise.sources.tables import read_table
 
-ORDER = 6
+#: What each known word's count gives up to new words.
 DISCOUNT = 0.6
-MIN_CONTEXT_SHARE = 1e-5
-MIN_WORD_SHARE = 1e-6
 #: How many sightings after a word its overall frequencies are worth.
 PRIOR = 100.0
-SLICE_BYTES = 4 << 20
-END = 10
-#: Steps that one lane of the walk takes; lanes advance side by side.
-LANE = 1024
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Text whose words and pairs one task compares at once, and text per range of hashes.
+GROUP_BYTES = 16 << 20
+RANGE_BYTES = 32 << 20
 
+ADDED = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
 
-def spelled(part: text_arrays.TextSlice, found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the texts as the model reads them, which of them count, and each text's first byte.
 
-    Every text is preceded by ``ORDER - 1`` end marks, the state in which a text begins.
-    """
-    room = ORDER + 1
-    shift = np.repeat(np.arange(part.n_texts) * room, np.diff(part.offsets))
-    wide = np.zeros(len(part.data) + room * part.n_texts, np.uint8)
-    used = np.zeros(len(wide) + 1, np.int8)
-    wide[np.arange(len(part.data)) + shift] = _LOWER[part.data]
-    text = found.text_of
-    np.add.at(used, found.starts + text * room, 1)
-    np.add.at(used, found.ends + text * room + 1, -1)
-    wide[found.ends + text * room] = 32
-    tail = part.offsets[1:] + np.arange(part.n_texts) * room + 1
-    for k in range(ORDER - 1):
-        wide[tail + k] = END
-        used[tail + k] += 1
-        used[tail + k + 1] -= 1
-    kept = np.cumsum(used[:-1]) > 0
-    counts = np.ones(len(wide), bool)
-    for k in range(1, ORDER - 1):
-        counts[tail + k] = False
-    place = np.concatenate([[0], np.cumsum(kept)])
-    first = np.concatenate([[0], place[tail[:-1] + ORDER - 1]]) if part.n_texts else place[:1]
-    lead = ORDER - 1
-    return (np.concatenate([np.full(lead, END, np.uint8), wide[kept]]),
-            np.concatenate([np.zeros(lead, bool), counts[kept]]), np.append(first, place[-1]) + lead)
-
-
-def _packed(stream: np.ndarray) -> np.ndarray:
-    """The ``ORDER`` bytes that end at each place, as one number."""
-    out = np.zeros(len(stream), np.uint64)
-    for back in range(ORDER):
-        out[back:] |= stream[:len(stream) - back].astype(np.uint64) << np.uint64(8 * back)
-    return out
-
-
-def _tokens(found: text_arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with 0 at each text's end, the hash of each with the one before it, and the first of each text."""
-    tokens = np.insert(found.hashes, found.bounds[1:], np.uint64(0))
-    # A text begins after the end of the one before it.
-    before = np.concatenate([np.zeros(1, np.uint64), tokens[:-1]])[:len(tokens)]
-    pairs = text_arrays.mix(text_arrays.mix(before + np.uint64(1)) + tokens)
-    return tokens, pairs, found.bounds + np.arange(len(found.bounds))
-
-
-def count_corpus(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts over all texts of words (kind 0, by hash), byte n-grams (kind 1) and word pairs (kind 2).
-
-    Hash 0 is the end.  ``word`` is a pair's second word.
-    """
-
-    def count(batches):
-        for batch in batches:
-            for part in text_arrays.slices(batch["text"], SLICE_BYTES):
-                found = text_arrays.words(part)
-                stream, counted, _ = spelled(part, found)
-                tokens, pairs, _ = _tokens(found)
-                for kind, keys in ((0, tokens), (1, _packed(stream)[counted]), (2, pairs)):
-                    keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-                    word = tokens[at] if kind == 2 else np.zeros(len(keys), np.uint64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(word.view(np.int64)), pa.array(n)], ["kind", "key", "word", "n"])
-
-    return (docs.select(F.col(text).alias("text")).mapInArrow(count, "kind byte, key long, word long, n long")
-            .groupBy("kind", "key", "word").agg(F.sum("n").alias("n")))
-
-
-def pair_weights(counts: DataFrame, total: int) -> DataFrame:
-    """What each pair of words adds to a score: key, n and weight."""
-    words = counts.where("kind = 0").select(F.col("key").alias("word"), F.col("n").alias("word_n"))
-    gain = F.log10(1 + F.col("n") * F.lit(float(total)) / (PRIOR * (F.col("word_n") - DISCOUNT)))
-    return counts.where("kind = 2").join(words, "word").select("key", "n", gain.cast("float").alias("weight"))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted keys among sorted keys, and which of them are there."""
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-
-
-def _sorted(table: pa.Table, value: str) -> tuple[np.ndarray, np.ndarray]:
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table[value].to_numpy()[order]
+@dataclass
+class Tokens:
+    """Distinct words and word pairs of some texts as sorted hashes, and where each token's stand among them."""
+
+    text: np.ndarray
+    words: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    pair: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        words, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for part in text_arrays.slices(texts):
+            found = text_arrays.words(part)
+            # 0 stands for the end mark behind each text.
+            words.append(np.insert(found.hashes, found.bounds[1:], np.uint64(0)))
+            owners.append(part.first_row + np.repeat(np.arange(part.n_texts), np.diff(found.bounds) + 1))
+        hashes = np.concatenate(words)
+        words, word = np.unique(hashes, return_inverse=True)
+        # Every text begins behind an end mark, the least of all hashes.
+        before = np.concatenate([[0], word[:-1]])[:len(word)]
+        pairs, pair = np.unique(text_arrays.mix(text_arrays.mix(words[before] + np.uint64(1)) + hashes), return_inverse=True)
+        return cls(np.concatenate(owners), words, word, before, pairs, pair)
+
+
+def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each range of hashes begins among sorted keys, and their end."""
+    part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    return np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
+
+
+def _ask(ranges: int, group: int, texts: pa.Table) -> pa.Table:
+    """A group's words and pairs by range, with their counts in training texts."""
+    tokens = Tokens.of(texts["text"].combine_chunks())
+    learned = texts["learns"].to_numpy()[tokens.text].astype(np.float64)
+    columns = {"part": np.arange(ranges)}
+    for name, keys, at, kind in (("word", tokens.words, tokens.word, np.uint64), ("pair", tokens.pairs, tokens.pair, np.uint32)):
+        cuts = _cuts(keys, ranges)
+        counts = np.bincount(at, learned, len(keys)).astype(np.uint32)
+        columns[f"{name}s"] = [keys[a:b].astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])]
+        columns[f"{name}_counts"] = [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+    table = pa.table({"group": np.full(ranges, group), **columns})
+    return table.filter(pa.array([bool(w or p) for w, p in zip(columns["words"], columns["pairs"])]))
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Corpus-wide counts for every group that asked about a range, and how many words it holds."""
+    out = {"group": asked["group"]}
+    for name, kind in (("word", np.uint64), ("pair", np.uint32)):
+        keys = [np.frombuffer(k.as_buffer(), kind) for k in asked[f"{name}s"]]
+        _, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(at, np.concatenate([np.frombuffer(n.as_buffer(), np.uint32) for n in asked[f"{name}_counts"]]))
+        ends = np.cumsum([len(k) for k in keys])
+        out[f"{name}_totals"] = [own.tobytes() for own in np.split(totals.astype(np.int64)[at], ends[:-1])]
+        if name == "word":
+            once = np.arange(len(asked)) == 0
+            out |= {"part": asked["part"], "tokens": np.where(once, int(totals.sum()), 0), "kinds": np.where(once, np.count_nonzero(totals), 0)}
+    return pa.table(out).select(["group", "part", "word_totals", "pair_totals", "tokens", "kinds"])
 
 
 @dataclass
 class Automaton:
-    """Next state and log10 probability of every symbol in every state."""
+    """Log10 weights of arcs between words: from the root, of the failure arcs, and between pairs that were seen."""
+
+    root: np.ndarray
+    failure: np.ndarray
+    arcs: np.ndarray
+
+    @classmethod
+    def compile(cls, tokens: Tokens, words: np.ndarray, pairs: np.ndarray, n_tokens: int, n_words: int) -> Automaton:
+        """The part that some texts can reach, by corpus-wide counts of their words and pairs."""
+        chance = np.where(words > 0, words - DISCOUNT, DISCOUNT * n_words) / n_tokens if n_tokens else np.ones(len(words))
+        arcs = np.full(len(pairs), np.nan)
+        _, first = np.unique(tokens.pair, return_index=True)
+        seen = pairs > 0
+        a, b = tokens.before[first[seen]], tokens.word[first[seen]]
+        arcs[seen] = np.log10((pairs[seen] + PRIOR * chance[b]) / (words[a] + PRIOR))
+        return cls(np.log10(chance), np.log10(PRIOR / (words + PRIOR)), arcs)
+
+    def walk(self, tokens: Tokens) -> np.ndarray:
+        """Log10 probability of every token, read in the state that the token before it leads to.
+
+        That state is known from the one word, so all steps of all texts are taken at once.
+        """
+        own = self.arcs[tokens.pair]
+        return np.where(np.isnan(own), self.failure[tokens.before] + self.root[tokens.word], own)
 
-    symbols: np.ndarray
-    step: np.ndarray
-    gain: np.ndarray
 
-    def walk(self, stream: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte, given those before it.
+def _score(n_tokens: int, n_words: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
+    tokens = Tokens.of(texts["text"].combine_chunks())
+    answers = answers.sort_by("part")
+    words, pairs = (np.concatenate([np.frombuffer(n.as_buffer(), np.int64) for n in answers[c]]) for c in ("word_totals", "pair_totals"))
+    base = np.log10((words + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+    steps = Automaton.compile(tokens, words, pairs, n_tokens, n_words).walk(tokens)
+    count = lambda values: np.bincount(tokens.text, values, len(texts))
+    return pa.table({"row": texts["row"], "n_tokens": np.bincount(tokens.text, minlength=len(texts)),
+                     "n_known": count(words[tokens.word] > 0).astype(np.int64), "train_tokens": np.full(len(texts), n_tokens),
+                     "base_score": count(base[tokens.word]), "score": count(steps)})
 
-        The state depends on the last ``ORDER - 1`` bytes alone, so lanes that start
-        that much earlier are in the right state when they reach their own part.
-        """
-        warm = ORDER - 1
-        symbols = self.symbols[stream]
-        lanes = max(1, -(-len(symbols) // LANE))
-        padded = np.zeros(warm + lanes * LANE, symbols.dtype)
-        padded[warm:warm + len(symbols)] = symbols
-        padded[:warm] = self.symbols[END]
-        state = np.zeros(lanes, np.int32)
-        out = np.empty((LANE, lanes), np.float32)
-        width = self.step.shape[1]
-        step, gain = self.step.ravel(), self.gain.ravel()
-        start = np.arange(lanes) * LANE
-        for t in range(warm + LANE):
-            arc = state * width + padded[start + t]
-            if t >= warm:
-                out[t - warm] = gain[arc]
-            state = step[arc]
-        return out.T.ravel()[:len(stream)]
-
-
-def compile_automaton(counts: DataFrame) -> Automaton:
-    """Build the automaton from n-gram counts; only arcs of frequent contexts reach the driver."""
-    grams = counts.where("kind = 1")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(ORDER):
-        arcs = grams.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        arcs = arcs.withColumn("context", F.shiftright("gram", 8))
-        frequent = arcs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= max(1, total * MIN_CONTEXT_SHARE))
-        levels.append(arcs.join(frequent, "context").select(F.lit(length).alias("length"), "context", F.col("gram").bitwiseAND(F.lit(255)).alias("symbol"), "n"))
-    table = levels[0]
-    for level in levels[1:]:
-        table = table.unionByName(level)
-    return _automaton(*(table.toArrow().sort_by([("length", "ascending"), ("context", "ascending")])[c].to_numpy() for c in ("length", "context", "symbol", "n")))
-
-
-def _automaton(length: np.ndarray, context: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> Automaton:
-    seen = np.unique(np.append(symbol, [END, 32]))
-    symbols = np.zeros(256, np.int16)
-    symbols[seen] = np.arange(1, len(seen) + 1)
-    width = len(seen) + 1
-    unseen = 256 - len(seen)
-    # State 0 is the empty context; its bytes fall back on a uniform choice of 256.
-    names = np.unique(np.stack([length, context], 1), axis=0) if len(length) else np.zeros((1, 2), np.int64)
-    number = {(int(k), int(c)): i for i, (k, c) in enumerate(names)}
-    state = np.fromiter((number[int(k), int(c)] for k, c in zip(length, context)), np.int64, len(length))
-    chance = np.zeros((len(names), width))
-    step = np.zeros((len(names), width), np.int32)
-    uniform = np.full(width, 1 / 256)
-    bounds = np.searchsorted(state, np.arange(len(names) + 1))
-    for i, (k, c) in enumerate(names):
-        arcs = slice(bounds[i], bounds[i + 1])
-        failure = None
-        if k:
-            shorter = int(k) - 1
-            while (failure := number.get((shorter, int(c) & ((1 << 8 * shorter) - 1)))) is None:
-                shorter -= 1
-        below = uniform if failure is None else chance[failure]
-        if failure is not None:
-            step[i] = step[failure]
-        total = n[arcs].sum()
-        chance[i] = below * (DISCOUNT * (bounds[i + 1] - bounds[i]) / total if total else 1)
-        chance[i, symbols[symbol[arcs]]] += (n[arcs] - DISCOUNT) / max(total, 1)
-        if k < ORDER - 1:
-            for s in seen:
-                longer = number.get((int(k) + 1, (int(c) << 8) | int(s)))
-                if longer is not None:
-                    step[i, symbols[s]] = longer
-    # The longest contexts drop their oldest byte, which the next shorter state already did.
-    return Automaton(symbols, step, np.log10(chance).astype(np.float32))
-
-
-def score_texts(docs: DataFrame, counts: DataFrame, text: str = "text") -> DataFrame:
-    """Add n_tokens, n_known, train_tokens, base_score and score to each row; ``counts`` from ``count_corpus``."""
-    spark = docs.sparkSession
-    automaton = compile_automaton(counts)
-    words = counts.where("kind = 0")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scale = total + 0.5 * (kinds + 1)
-    frequent = (F.col("n") >= total * MIN_WORD_SHARE) & (F.col("n") > 0)
-    common = _sorted(words.where(frequent).select("key", "n").toArrow(), "n")
-    pairs = saved(pair_weights(counts, total), "pair-weights")
-    sent = spark.sparkContext.broadcast((automaton, common, _sorted(pairs.where(frequent).select("key", "weight").toArrow(), "weight")))
-    new_word = math.log10(DISCOUNT * kinds / total) if total else 0.0
-    columns = [c for c in docs.columns if c != text]
-    given = docs.select(*columns, F.col(text).alias("text"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema),
-                        "n_tokens long", "n_known long", "base_score double", "score double",
-                        "rare array<struct<key: long, spelled: float>>", "pairs array<long>"])
-
-    def score(batches):
-        automaton, (keys, n), (pair_keys, weights) = sent.value
-        for batch in batches:
-            for part in text_arrays.slices(batch["text"]):
-                found = text_arrays.words(part)
-                stream, counted, _ = spelled(part, found)
-                gains = np.concatenate([[0], np.cumsum(np.where(counted, automaton.walk(stream), 0), dtype=np.float64)])
-                tokens, pairs, bounds = _tokens(found)
-                ends = ORDER - 1 + np.cumsum(np.insert(found.ends - found.starts + 1, found.bounds[1:], ORDER - 1))
-                spelled_out = np.diff(gains[np.concatenate([[ORDER - 1], ends])]).astype(np.float32)
-                at, known = _find(keys, tokens)
-                base, full = np.zeros(len(tokens)), np.zeros(len(tokens))
-                seen = n[at[known]]
-                base[known] = np.log10((seen + 0.5) / scale)
-                full[known] = np.log10((seen - DISCOUNT) / max(total, 1) * PRIOR / (seen + PRIOR))
-                at, paired = _find(pair_keys, pairs)
-                full[paired] += weights[at[paired]]
-                sums, scores, hits, pair_hits = (np.concatenate([[0], np.cumsum(v)]) for v in (base, full, known, paired))
-                rare = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), pa.StructArray.from_arrays(
-                    [pa.array(tokens[~known].view(np.int64)), pa.array(spelled_out[~known])], ["key", "spelled"]))
-                rare_pairs = pa.ListArray.from_arrays(pa.array((bounds - pair_hits[bounds]).astype(np.int32)), pa.array(pairs[~paired].view(np.int64)))
-                own = batch.slice(part.first_row, part.n_texts)
-                yield pa.RecordBatch.from_arrays(
-                    [*(own[c] for c in columns), pa.array(np.diff(bounds)), pa.array(np.diff(hits[bounds]).astype(np.int64)),
-                     pa.array(np.diff(sums[bounds])), pa.array(np.diff(scores[bounds])), rare, rare_pairs],
-                    [*columns, "n_tokens", "n_known", "base_score", "score", "rare", "pairs"])
-
-    walked = saved(given.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "walked-texts")
-    chance = (F.col("n") - DISCOUNT) / F.lit(float(max(total, 1))) * PRIOR / (F.col("n") + PRIOR)
-    full = F.when(F.col("n") > 0, F.log10(chance)).otherwise(F.col("spelled") + F.lit(new_word))
-    rare = (walked.select("row", F.expr("inline(rare)")).join(words.select("key", "n"), "key", "left")
-            .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(full).alias("more_score"),
-                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))).alias("more_base")))
-    paired = (walked.select("row", F.explode("pairs").alias("key")).join(pairs.select("key", "weight"), "key")
-              .groupBy("row").agg(F.sum("weight").alias("pair_score")))
-    return (walked.drop("rare", "pairs").join(rare, "row", "left").join(paired, "row", "left")
-            .withColumn("n_known", F.col("n_known") + F.coalesce("more_known", F.lit(0)))
-            .withColumn("base_score", F.col("base_score") + F.coalesce("more_base", F.lit(0.0)))
-            .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)) + F.coalesce("pair_score", F.lit(0.0)))
-            .withColumn("train_tokens", F.lit(total).cast("long"))
-            .select(*columns, "n_tokens", "n_known", "train_tokens", "base_score", "score"))
-
-
-def _held_out() -> Column:
-    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
+
+def score_texts(docs: DataFrame, learns: Column, text: str = "text") -> DataFrame:
+    """Add n_tokens, n_known, train_tokens, base_score and score to every row but its text.
+
+    ``learns`` tells which rows are training texts.  ``base_score`` judges each word by its frequency alone.
+    Columns named like an added one are replaced.
+    """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups, ranges = -(-size // GROUP_BYTES) or 1, -(-size // RANGE_BYTES) or 1
+    others = F.struct(F.lit(0).alias(text), *[c for c in docs.columns if c != text and c not in ADDED])
+    # Rows are dealt by content, so a text is in the same group each time it is read.
+    content = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = docs.select(F.pmod(F.xxhash64(*content), F.lit(groups)).alias("group"), F.coalesce(learns, F.lit(False)).alias("learns"),
+                       F.col(text).alias("text"), others.alias("row"))
+    asked = rows.select("group", "learns", "text").groupBy("group").applyInArrow(
+        lambda key, texts: _ask(ranges, key[0].as_py(), texts),
+        "group long, part long, words binary, word_counts binary, pairs binary, pair_counts binary")
+    answers = saved(asked.groupBy("part").applyInArrow(
+        _answer, "group long, part long, word_totals binary, pair_totals binary, tokens long, kinds long"), "automaton-counts")
+    n_tokens, n_words = (int(n or 0) for n in answers.agg(F.sum("tokens"), F.sum("kinds")).first())
+    schema = StructType([rows.schema["row"], *(StructField(name, kind) for name, kind in ADDED.items())])
+    scored = rows.select("group", "text", "row").groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        lambda texts, own: _score(n_tokens, n_words, texts, own), schema)
+    return scored.select("row.*", *ADDED).drop(text)
 
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document under a model of the documents outside the held-out fold."""
-    docs = read_table(spark, base_dir, "documents")
-    counts = saved(count_corpus(docs.where(~_held_out())), "corpus-counts")
-    return score_texts(docs.select("doc_id", _held_out().alias("held_out"), "text"), counts)
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1, F.lit(False))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, ~F.col("held_out"))
