@@ -41,7 +41,7 @@ DISCOUNT = 0.6
 #: How many sightings after a word its overall frequencies are worth.
 PRIOR = 100.0
 #: Text whose words and pairs one task compares at once, and text per range of hashes.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 RANGE_BYTES = 32 << 20
 
 ADDED = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
@@ -68,10 +68,11 @@ class Tokens:
             owners.append(part.first_row + np.repeat(np.arange(part.n_texts), np.diff(found.bounds) + 1))
         hashes = np.concatenate(words)
         words, word = np.unique(hashes, return_inverse=True)
+        word = word.astype(np.int32)
         # Every text begins behind an end mark, the least of all hashes.
-        before = np.concatenate([[0], word[:-1]])[:len(word)]
+        before = np.concatenate([np.zeros(1, np.int32), word[:-1]])[:len(word)]
         pairs, pair = np.unique(text_arrays.mix(text_arrays.mix(words[before] + np.uint64(1)) + hashes), return_inverse=True)
-        return cls(np.concatenate(owners), words, word, before, pairs, pair)
+        return cls(np.concatenate(owners), words, word, before, pairs, pair.astype(np.int32))
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
