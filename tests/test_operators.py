@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tractwise.operators.aggregates import group_mean_all, null_profile
 from tractwise.operators.joins import prefix_columns
@@ -43,11 +44,21 @@ def test_sketch_quantiles_bounds(spark):
 
 def test_bootstrap_single_value_and_bounds(spark):
     df = _made_up_groups(spark)
-    out = {r.g: r for r in bootstrap_mean_intervals(df, "g", "v", "key", replicates=200).collect()}
+    out = {r.g: r for r in bootstrap_mean_intervals(df, "g", "v", replicates=200).collect()}
     assert out["one"].lower == out["one"].upper == 5.0
     assert out["big"].lower <= out["big"].mean <= out["big"].upper
 
 
+def test_bootstrap_draws_each_distinct_value_once(spark):
+    """A hundred thousand rows of nine values give the interval of the mean, whatever the partitions."""
+    rows = spark.range(100_000).select(F.when(F.col("id") % 4 > 0, "g").alias("g"), (F.col("id") % 9).alias("v"))
+    first, again = ({r.g: tuple(r) for r in bootstrap_mean_intervals(df, "g", "v").collect()} for df in (rows, rows.repartition(3)))
+    assert first == again and set(first) == {"g", None}
+    for _, n, mean, lower, upper in first.values():
+        error = 1.96 * (60 / 9 / n) ** 0.5
+        assert abs(lower - mean + error) < 0.25 * error and abs(upper - mean - error) < 0.25 * error
+
+
 def test_group_mean_all_and_null_profile(spark):
     df = spark.createDataFrame([("a", 1, 2.0, "x"), ("a", 3, None, "y"), ("b", 5, 4.0, None)],
                                "k string, i int, d double, s string")

@@ -1,65 +1,55 @@
-"""Bootstrap intervals of group means by Poisson resampling.
-
-Drawing n values with replacement gives each row a Binomial(n, 1/n) count;
-for groups of any size Poisson(1) is its standard, partition-independent
-stand-in.  Each (row, replicate) weight comes from a hash of the row key,
-the replicate number and the seed, so results do not depend on partitioning
-or task retries.  Replicate sums are partially aggregated before the shuffle,
-so the exchange carries (groups x replicates) rows per task, never a group's
-values.
+"""Bootstrap intervals of group means by Poisson resampling of distinct values.
+
+Drawing n values with replacement gives each row a Binomial(n, 1/n) count; Poisson(1)
+is its standard, partition-independent stand-in.  The counts of c equal values add up to
+a Poisson(c) draw, so values are counted first and each distinct value is drawn once per
+replicate, however many rows share it.  A value's draws are seeded by its group and
+value, so results do not depend on partitioning or task retries.  Tasks add up the draws of
+their values, and only sums per group and replicate are shuffled.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_UNIT = float(1 << 53)
-
-
-def _poisson1_cdf(k_max: int = 12) -> list[float]:
-    """Cumulative probabilities P(X <= k) of Poisson(1), k = 0..k_max."""
-    total, out = 0.0, []
-    for k in range(k_max + 1):
-        total += math.exp(-1.0) / math.factorial(k)
-        out.append(total)
-    return out
-
-
-def poisson1_weight(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) at a uniform ``u`` in [0, 1)."""
-    cdf = _poisson1_cdf()
-    expr = F.lit(len(cdf))
-    for k in reversed(range(len(cdf))):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
-
-
-def hashed_uniform(*cols: Column) -> Column:
-    """A reproducible uniform number in [0, 1) from a hash of the given columns."""
-    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
+#: Distinct values whose draws a task holds at once.
+CHUNK = 1000
 
 
-def bootstrap_mean_intervals(df: DataFrame, group: str, value: str, row_key: str,
-                             replicates: int = 1000, seed: int = 123,
+def bootstrap_mean_intervals(df: DataFrame, group: str, value: str, replicates: int = 1000, seed: int = 123,
                              level: float = 0.95) -> DataFrame:
-    """Per group: n, exact mean and percentile bounds of bootstrap replicate means."""
-    values = df.where(F.col(value).isNotNull()).select(
-        group, row_key, F.col(value).cast("double").alias("_v"))
-    exact = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                      F.avg("_v").alias("mean"))
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_rep")
-    draws = values.select(group, "_v", rep, F.col(row_key).alias("_key"))
-    weight = poisson1_weight(hashed_uniform(F.lit(seed), F.col("_key"), F.col("_rep")))
-    per_rep = (draws.select(group, "_rep", weight.alias("_w"), "_v")
-               .groupBy(group, "_rep")
-               .agg(F.sum("_w").alias("_sw"), F.sum(F.col("_w") * F.col("_v")).alias("_swv"))
-               .where(F.col("_sw") > 0)
-               .select(group, (F.col("_swv") / F.col("_sw")).alias("_mean")))
+    """Per group: n, exact mean and percentile bounds of bootstrap replicate means; NULL values don't count."""
+    counted = (df.where(F.col(value).isNotNull()).groupBy(F.col(group).alias("group"), F.col(value).cast("double").alias("value"))
+               .agg(F.count("*").alias("n")).withColumn("seed", F.xxhash64(F.lit(seed), "group", "value")))
+    exact = counted.groupBy("group").agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"))
+
+    def draw(batches):
+        for batch in batches:
+            for low in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(low, CHUNK)
+                groups = part["group"].dictionary_encode()
+                of = groups.indices.fill_null(len(groups.dictionary)).to_numpy()
+                found = np.unique(of)
+                sums = np.zeros((2, len(found), replicates))
+                rows = zip(np.searchsorted(found, of), part["value"].to_numpy(), part["n"].to_numpy(), part["seed"].to_numpy().view(np.uint64))
+                for at, own, n, key in rows:
+                    times = np.random.Generator(np.random.Philox(key=int(key))).poisson(n, replicates)
+                    sums[0, at] += times
+                    sums[1, at] += times * own
+                names = groups.dictionary.take(pa.array(found, mask=found == len(groups.dictionary)))
+                bounds = pa.array(np.arange(len(found) + 1, dtype=np.int32) * replicates)
+                yield pa.RecordBatch.from_arrays([names, *(pa.ListArray.from_arrays(bounds, pa.array(s.ravel())) for s in sums)],
+                                                 ["group", "times", "total"])
+
+    kind = counted.schema["group"].dataType.simpleString()
+    sums = (counted.mapInArrow(draw, f"group {kind}, times array<double>, total array<double>")
+            .select("group", F.posexplode(F.arrays_zip("times", "total")).alias("replicate", "sum"))
+            .groupBy("group", "replicate").agg(F.sum("sum.times").alias("times"), F.sum("sum.total").alias("total")))
     tail = (1.0 - level) / 2.0
-    bounds = per_rep.groupBy(group).agg(
-        F.percentile("_mean", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_b"))
-    return exact.join(bounds, group).select(
-        group, "n", "mean", F.col("_b")[0].alias("lower"), F.col("_b")[1].alias("upper"))
+    bounds = sums.where("times > 0").groupBy(F.col("group").alias("own")).agg(
+        F.percentile(F.col("total") / F.col("times"), F.array(F.lit(tail), F.lit(1.0 - tail))).alias("bounds"))
+    return exact.join(bounds, F.col("group").eqNullSafe(F.col("own"))).select(
+        F.col("group").alias(group), "n", "mean", F.col("bounds")[0].alias("lower"), F.col("bounds")[1].alias("upper"))

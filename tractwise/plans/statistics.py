@@ -109,7 +109,7 @@ def mean_intervals(features: DataFrame, value: str = "income_median") -> DataFra
 def bootstrap_intervals(features: DataFrame, value: str = "income_median",
                         replicates: int = 1000, seed: int = 123) -> DataFrame:
     rows = features.where(F.col(TIER).isNotNull())
-    return bootstrap_mean_intervals(rows, TIER, value, "blockgroup", replicates, seed) \
+    return bootstrap_mean_intervals(rows, TIER, value, replicates, seed) \
         .withColumnRenamed("mean", "mean_income")
 
 
