@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -81,6 +82,19 @@ def test_benchmark_passages_are_found_with_changed_words(spark, docs):
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("size", [5, 7, 8, 10, 11, 13])
+def test_every_allowed_change_of_a_short_item_is_found(spark, size):
+    item = [f"w{i}" for i in range(size)]
+    allowed = int(size - decontamination.MIN_EQUAL * size + 1e-9) if size >= decontamination.SPAN else 0
+    texts = [" ".join(["before", *("changed" if i in at else w for i, w in enumerate(item)), "after"])
+             for n in range(allowed + 2) for at in itertools.combinations(range(size), n)]
+    within = sum(math.comb(size, n) for n in range(allowed + 1))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "before w0"), (3, "")], "item_id long, text string")
+    found = decontamination.find_overlaps(frame, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(within)}
+
+
 def test_secrets_are_masked_and_harmless_runs_stay(spark):
     # Invented values, made up for the test.
     secret = hashlib.sha1(b"made up").hexdigest()

@@ -8,9 +8,10 @@ item, if shorter) hold at least ``MIN_EQUAL`` of equal words in place.
 
 The benchmark goes to the tasks in blocks of bounded size, each compared with all
 documents; documents are never shuffled.  Words compare without regard to A-Z
-case.  Null and empty texts hold no overlap, items of fewer than eight words are
-too short to tell and match nothing, equal items or documents are each reported,
-and an empty benchmark leaves every document as it is.
+case.  Items of five to seven words are too short for masks and match where they
+stand word for word; shorter ones are common phrases and match nothing.  Null and
+empty texts hold no overlap, equal items or documents are each reported, and an
+empty benchmark leaves every document as it is.
 """
 
 from __future__ import annotations
@@ -26,16 +27,19 @@ from tractwise.llm import text_arrays
 from tractwise.sources.tables import read_table
 
 #: Positions of an eight-word run that each mask compares.
-MASKS = ((0, 1, 2, 3, 4), (3, 4, 5, 6, 7), (0, 1, 3, 6, 7), (0, 2, 4, 5, 7), (0, 2, 3, 5, 6), (1, 2, 4, 6, 7))
+MASKS = ((0, 1, 2, 3, 4), (3, 4, 5, 6, 7), (0, 1, 3, 6, 7), (0, 2, 4, 5, 7), (0, 2, 3, 5, 6), (1, 2, 4, 6, 7),
+         (0, 2, 3, 6, 7))
 SPAN = 8
+#: Fewest words of an item that can be told from a common phrase.
+MIN_ITEM_WORDS = 5
 WINDOW = 13
 MIN_EQUAL = 0.8
 BLOCK_BYTES = 32 << 20
 
 
-def _seeds(hashes: np.ndarray, mask: tuple[int, ...], salt: int) -> np.ndarray:
-    """Masked hash of the run that begins at each word."""
-    n = max(0, len(hashes) - SPAN + 1)
+def _seeds(hashes: np.ndarray, mask: tuple[int, ...], salt: int, span: int) -> np.ndarray:
+    """Masked hash of the run of ``span`` words that begins at each word."""
+    n = max(0, len(hashes) - span + 1)
     out = np.full(n, salt + 1, dtype=np.uint64)
     for at in mask:
         out *= np.uint64(0x9FB21C651E98DF25)
@@ -51,14 +55,16 @@ class SeedIndex:
         self.words = np.concatenate([p.hashes for p in parts] or [np.zeros(0, np.uint64)])
         self.bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts] or [[0]]))]).astype(np.int64)
         self.item_of = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-        last = self.bounds[1:][self.item_of] - SPAN
+        lengths = np.diff(self.bounds)
+        masked = np.flatnonzero(np.arange(len(self.words)) <= self.bounds[1:][self.item_of] - SPAN)
+        runs = [(mask, SPAN, masked) for mask in MASKS]
+        runs += [(tuple(range(n)), n, self.bounds[:-1][lengths == n]) for n in range(MIN_ITEM_WORDS, SPAN)]
         self.masks = []
-        for salt, mask in enumerate(MASKS):
-            seeds = _seeds(self.words, mask, salt)
-            at = np.flatnonzero(np.arange(len(seeds)) <= last[:len(seeds)])
-            at = at[np.argsort(seeds[at], kind="stable")]
-            keys = seeds[at]
-            self.masks.append((mask, salt, keys, at, self._filter(keys)))
+        for salt, (mask, span, at) in enumerate(runs):
+            if len(at):
+                seeds = _seeds(self.words, mask, salt, span)
+                at = at[np.argsort(seeds[at], kind="stable")]
+                self.masks.append((mask, span, salt, seeds[at], at, self._filter(seeds[at])))
 
     @staticmethod
     def _filter(keys: np.ndarray) -> np.ndarray:
@@ -71,13 +77,13 @@ class SeedIndex:
         """Distinct (document word at which the item would begin, item) pairs."""
         pairs = [np.zeros((0, 2), np.int64)]
         ends = found.bounds[1:]
-        for mask, salt, keys, at, there in self.masks:
-            seeds = _seeds(found.hashes, mask, salt)
+        for mask, span, salt, keys, at, there in self.masks:
+            seeds = _seeds(found.hashes, mask, salt, span)
             place = np.flatnonzero(there[(seeds >> np.uint64(42)).astype(np.int64)])
             low = np.searchsorted(keys, seeds[place], "left")
             many = np.searchsorted(keys, seeds[place], "right") - low
             place, low, many = place[many > 0], low[many > 0], many[many > 0]
-            inside = place + SPAN <= ends[np.searchsorted(ends, place, "right")]
+            inside = place + span <= ends[np.searchsorted(ends, place, "right")]
             place, low, many = place[inside], low[inside], many[inside]
             entry = at[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
             item = self.item_of[entry]
