@@ -65,6 +65,15 @@ def test_mix_takes_targets_and_agrees_on_rerun(spark):
     assert first == second
 
 
+def test_long_documents_do_not_push_small_sources_off_target(spark, sf001):
+    plan = mixing.mixed_documents(spark, sf001).toPandas()
+    assert (plan.taken <= 3 * plan["size"]).all()
+    own = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source").toPandas()
+    by_source = plan.merge(own, on="doc_id").groupby("source", dropna=False)
+    taken, target = by_source.taken.sum(), by_source.target.first()
+    assert ((taken - target).abs() <= 0.1 * target).all()
+
+
 def test_mix_keeps_columns_of_odd_and_empty_tables(docs):
     out = mixing.mix_rows(docs, mixing.word_count(F.col("text")), F.lit(1))
     assert out.columns == docs.columns and out.count() > 0

@@ -3,11 +3,14 @@
 Every source gets a target size by its weight, at most ``max_repeats`` times its
 own size; what a capped source cannot take goes to the others by weight.  All
 documents of a source have the same expected number of copies (target size over
-own size).  Documents stand in a fixed order within their source, expected
-copies are summed up along that order from one random offset, and a document is
-taken once for every whole number its step crosses.  The order goes by size, so
-the sizes taken come as near the target as whole documents allow, and it depends
-on the rows alone, so a rerun takes the same documents.
+own size), but for the few longest: one long document can be much of a small
+source, so their expected copies are whole numbers that keep the size taken near
+the target, and the other documents make up the rest.  Documents stand in a fixed
+order within their source, expected copies are summed up along that order from
+one random offset, and a document is taken once for every whole number its step
+crosses.  The order goes by size, so the sizes taken come as near the target as
+whole documents allow, and it depends on the rows alone, so a rerun takes the
+same documents.
 
 The running sum is split into small blocks of a source (size class and hash), so
 a source that holds most rows is spread over all tasks; only one row per block
@@ -28,6 +31,8 @@ from tractwise.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SALTS = 64
+#: Blocks of the longest documents in a source that get a whole number of copies.
+LONGEST_BLOCKS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -62,6 +67,38 @@ def _with_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
     return sources.withColumn("target", F.least(limit, F.col("weight") * F.lit(level)))
 
 
+def _block_rates(blocks: DataFrame, sources: DataFrame, key: str, order: tuple[str, ...], max_repeats: float) -> DataFrame:
+    """Add each block's expected copies per document (``rate``) and the documents before it (``before``).
+
+    From the longest documents down, each block takes the whole number of copies
+    that brings the sum so far nearest to its share of the target; what it takes
+    too much or too little is left to the next.  Blocks after the first
+    ``LONGEST_BLOCKS`` share what remains evenly and are summed up as one run.
+    """
+    longest_first = Window.partitionBy(key).orderBy(*(F.col(c).desc() for c in order))
+    earlier = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (blocks.withColumn("rank", F.row_number().over(longest_first))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    even = "if(source_size > 0, target / source_size, 0D)"
+    wanted = f"if(b.size > 0, round((a.open + {even} * b.size) * b.n / b.size), round({even} * b.n))"
+    copies = f"double(least(floor({float(max_repeats)}D * b.n), greatest(0D, {wanted})))"
+    # ``open`` is the size that the blocks so far left to the next ones.
+    steps = (f"aggregate(longest, named_struct('open', 0D, 'copies', array(0D)), (a, b) -> "
+             f"transform(array({copies}), c -> named_struct("
+             f"'open', a.open + {even} * b.size - c * b.size / b.n, 'copies', concat(a.copies, array(c))))[0])")
+    planned = (ranked.where(F.col("rank") <= LONGEST_BLOCKS).groupBy(key)
+               .agg(F.sort_array(F.collect_list(F.struct("rank", "n", "size"))).alias("longest"))
+               .join(sources, key)
+               .withColumn("steps", F.expr(steps))
+               .withColumn("left", F.expr("source_size - aggregate(longest, 0L, (a, b) -> a + b.size)"))
+               .withColumn("rest", F.expr(f"least({float(max_repeats)}D, greatest(0D, {even} + if(left > 0, steps.open / left, 0D)))"))
+               .select(key, "source_size", "target", "rest", "steps.copies"))
+    whole = F.col("rank") <= LONGEST_BLOCKS
+    return (ranked.join(planned, key)
+            .withColumn("rate", F.when(whole, F.get("copies", F.col("rank")) / F.col("n")).otherwise(F.col("rest")))
+            .withColumn("before", F.when(whole, 0).otherwise(F.col("before"))))
+
+
 def plan_copies(docs: DataFrame, size: Column, weight: Column, source: str = "source",
                 identity: tuple[str, ...] = ("doc_id",), max_repeats: float = 3.0,
                 seed: int = 17, into: str = "mix") -> DataFrame:
@@ -88,17 +125,14 @@ def plan_copies(docs: DataFrame, size: Column, weight: Column, source: str = "so
                .withColumn("position", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
                .withColumn("weight", weight.cast("double")))
     sources = _with_targets(saved(sources, "mixing-sources"), max_repeats)
-    earlier = Window.partitionBy(key).orderBy(kind, salt).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (blocks
-               .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-               .join(sources, key)
+    offsets = (_block_rates(blocks, sources, key, (kind, salt), max_repeats)
                .select(key, kind, salt, F.struct(
-                   "before", "source_size", "target",
-                   F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"),
+                   "before", "source_size", "target", "rate",
                    (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 20)) / F.lit(float(1 << 20))).alias("start"),
                ).alias(mark)))
     place = F.row_number().over(Window.partitionBy(key, kind, salt).orderBy(row_size, order)) + F.col(f"{mark}.before")
-    reached = lambda at: F.floor(F.col(f"{mark}.start") + F.col(f"{mark}.rate") * at)
+    # Starts are multiples of 2**-20, so the small addend only mends sums rounded to just below a whole number.
+    reached = lambda at: F.floor(F.col(f"{mark}.start") + F.col(f"{mark}.rate") * at + F.lit(1e-9))
     return (rows.join(offsets, [key, kind, salt])
             .withColumn(order, place)
             .select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(
