@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
+from tractwise.operators import clustering
+from tractwise.operators.density import kernel_density
 from tractwise.plans import models, statistics
 from tractwise.plans.features import features_from
 from tractwise.plans.profiles import FINE_SHARE_COLUMNS, fine_income_shares
@@ -128,3 +131,46 @@ def test_nearest_neighbours_are_exact_on_clustered_rows(spark):
         order = np.lexsort((np.array(keys)[train_idx], d2))[:5]
         assert got[keys[i]] == int(label[train_idx][order].sum() >= 3)
     assert len(got) == len(test_idx)
+
+
+def test_equal_points_are_compared_once(spark):
+    # Made-up rows for the test: half of them are the same point, some lack a feature.
+    rng = np.random.default_rng(3)
+    rows = [(f"{i:05d}", *((50000.0, 900.0, 0.5) if i % 2 else rng.integers(1, 60, 3).astype(float).tolist()), int(rng.integers(0, 2)))
+            for i in range(1200)]
+    schema = "blockgroup string, income_median double, pop_tot double, white_p double, actual int"
+    train, test = spark.createDataFrame(rows[:900], schema), spark.createDataFrame(rows[900:] + [("x", None, 1.0, 1.0, 1)], schema)
+    got = {r.blockgroup: r.predicted for r in models.nearest_neighbour_votes(
+        train, test, ["income_median", "pop_tot", "white_p"]).collect()}
+    want = {"x": None}
+    for key, *point, _ in rows[900:]:
+        near = sorted((sum((a - b) ** 2 for a, b in zip(point, other[1:4])), other[0], other[4]) for other in rows[:900])[:5]
+        want[key] = int(sum(label for *_, label in near) >= 3)
+    assert got == want
+
+
+def test_many_starts_find_the_best_of_several_optima(spark):
+    # Made-up points for the test: nine tight groups, where single starts often end in a worse split.
+    rng = np.random.default_rng(5)
+    centres = np.array([(x, y) for x in (0, 10, 21) for y in (0, 12, 25)], dtype=float)
+    points = np.repeat(centres, 3000, axis=0) + rng.normal(0, 0.3, (27000, 2))
+    df = spark.createDataFrame(pd.DataFrame({"id": range(len(points)), "a": points[:, 0], "b": points[:, 1]})).cache()
+    found = clustering.kmeans_centres(df, ["a", "b"], 9, "id", seed=1)
+    assert np.abs(found[np.lexsort(found.round().T[::-1])] - centres).max() < 0.1
+    assert len(clustering.kmeans_centres(df.limit(0), ["a", "b"], 9, "id")) == 0
+    assert len(clustering.kmeans_centres(df.where("id = 3"), ["a", "b"], 9, "id")) == 1
+
+
+def test_density_equals_the_direct_sum(spark):
+    # Made-up values for the test: a dense group, a far outlier, and groups without a density.
+    rng = np.random.default_rng(8)
+    values = {"far": np.append(rng.normal(0, 1, 4000), 12.0), "two": np.array([1.0, 2.0]),
+              "same": np.array([3.0, 3.0]), "one": np.array([4.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("two", None)], "g string, value double")
+    got = kernel_density(df, ["g"]).toPandas()
+    assert set(got.g) == {"far", "two"} and len(got) == 200
+    for g, rows in got.groupby("g"):
+        v = values[g]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        direct = np.exp(-0.5 * ((rows.x.to_numpy()[:, None] - v) / h) ** 2).sum(1) / (len(v) * h * np.sqrt(2 * np.pi))
+        np.testing.assert_allclose(rows.density, direct, rtol=1e-9)

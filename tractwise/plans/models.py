@@ -12,13 +12,13 @@ import re
 from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.values import above, pad_id
+from tractwise.operators.clustering import kmeans_centres, nearest_centre
 from tractwise.plans.features import TIER_ABOVE_3_CUT, stored_features
 from tractwise.plans.profiles import FINE_SHARE_COLUMNS, fine_income_shares
 from tractwise.session import materialize
@@ -255,15 +255,13 @@ def income_logit(spark: SparkSession, base_dir: str):
 def cluster_incomes(shares: DataFrame, k: int = KMEANS_K, seed: int = SEED) -> DataFrame:
     """blockgroup and income_cluster, clusters numbered by their high-income share."""
     complete = shares.na.drop(subset=list(FINE_SHARE_COLUMNS))
-    data = materialize(_assemble(complete.select("blockgroup", *FINE_SHARE_COLUMNS),
-                                 FINE_SHARE_COLUMNS))
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(data)
+    data = materialize(complete.select("blockgroup", *FINE_SHARE_COLUMNS))
+    centres = kmeans_centres(data, FINE_SHARE_COLUMNS, k, "blockgroup", seed)
+    if not len(centres):
+        return data.select("blockgroup", F.lit(None).cast("int").alias("income_cluster"))
     high = [FINE_SHARE_COLUMNS.index(c) for c in HIGH_INCOME_SHARES]
-    order = sorted(range(len(model.clusterCenters())),
-                   key=lambda i: (sum(float(model.clusterCenters()[i][j]) for j in high), i))
-    relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    return model.transform(data).select(
-        "blockgroup", relabel[F.col("prediction")].cast("int").alias("income_cluster"))
+    centres = centres[centres[:, high].sum(axis=1).argsort(kind="stable")]
+    return data.select("blockgroup", nearest_centre(FINE_SHARE_COLUMNS, centres).alias("income_cluster"))
 
 
 def cluster_rows(clusters: DataFrame, labels: DataFrame, k: int = KMEANS_K) -> DataFrame:
@@ -303,10 +301,30 @@ def _bound(index: str, splits: list[float]) -> str:
     return f"element_at(array({edges}), least(greatest({index}, 0), {last}) + 1)"
 
 
-def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS,
-                            grid_x: str = "income_median", grid_y: str = "pop_tot",
-                            target: int = 64, growth: int = 4) -> DataFrame:
-    """Exact k-NN majority vote of a binary label, by grid search with a distance check.
+def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS, **grid) -> DataFrame:
+    """Exact k-NN majority vote of a binary label, equal points compared once.
+
+    Of training rows with equal features only the ``k`` smallest keys can be among
+    the ``k`` nearest, so the others are left out before they are shuffled.  Test
+    rows with equal features share one search.  ``grid`` goes to ``_grid_votes``.
+    """
+    feats = list(features)
+    point = F.array(*(F.col(c).cast("double") for c in feats))
+    same = Window.partitionBy("_point").orderBy("blockgroup")
+    distinct = materialize(train.na.drop(subset=feats).withColumn("_point", point).withColumn("_place", F.row_number().over(same))
+                           .where(F.col("_place") <= k).select("blockgroup", "actual", *feats))
+    asked = test.withColumn("_point", point)
+    searches = materialize(asked.groupBy("_point").agg(F.min("blockgroup").alias("blockgroup")))
+    votes = _grid_votes(distinct, searches.select("blockgroup", F.lit(0).alias("actual"), *(
+        F.col("_point")[i].alias(c) for i, c in enumerate(feats))), feats, k, **grid)
+    answers = searches.join(votes.drop("actual"), "blockgroup").select("_point", "predicted")
+    return asked.join(answers, "_point").select("blockgroup", F.col("actual").cast("int").alias("actual"), "predicted")
+
+
+def _grid_votes(train: DataFrame, test: DataFrame, features, k: int,
+                grid_x: str = "income_median", grid_y: str = "pop_tot",
+                target: int = 64, growth: int = 4) -> DataFrame:
+    """Vote of the nearest training rows, by grid search with a distance check.
 
     Training rows are bucketed on a grid over two features whose cell
     boundaries are equal-count quantiles of the training rows, so dense
@@ -347,7 +365,7 @@ def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int
         probes = qc.selectExpr("*", f"inline(array({offsets}))").selectExpr(
             "*", "_qx + dx AS _cx", "_qy + dy AS _cy")
         ranked = probes.join(trc, ["_cx", "_cy"]).selectExpr(
-            "blockgroup", "_edge", "_tk", "_tl", f"{d2} AS _d2")
+            "blockgroup", "_edge", "_tk", "_tl", f"{d2} AS _d2").where("_d2 IS NOT NULL")
         w = Window.partitionBy("blockgroup").orderBy("_d2", "_tk")
         top = (ranked.withColumn("_r", F.row_number().over(w))
                .withColumn("_seen", F.count(F.lit(1)).over(Window.partitionBy("blockgroup")))
