@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.functions.values import above, pad_id
 from tractwise.operators.clustering import kmeans_centres, nearest_centre
+from tractwise.operators.nearest import nearest_rows
 from tractwise.plans.features import TIER_ABOVE_3_CUT, stored_features
 from tractwise.plans.profiles import FINE_SHARE_COLUMNS, fine_income_shares
 from tractwise.session import materialize
@@ -273,127 +273,17 @@ def cluster_rows(clusters: DataFrame, labels: DataFrame, k: int = KMEANS_K) -> D
 
 # Exact k nearest neighbours.
 
-def _equal_count_splits(train: DataFrame, column: str, bins: int) -> list[float]:
-    """Cell boundaries holding about equal numbers of training rows (a bounded list)."""
-    probs = [i / bins for i in range(1, bins)]
-    cuts = sorted(set(train.approxQuantile(column, probs, 0.001))) if probs else []
-    return [float("-inf"), *cuts, float("inf")]
+def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS) -> DataFrame:
+    """Exact k-NN majority vote of a binary label; distance ties go to the smaller key.
 
-
-def _coarser(splits: list[float], growth: int) -> list[float]:
-    inner = splits[1:-1][growth - 1::growth]
-    return [float("-inf"), *inner, float("inf")]
-
-
-def _cells(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
-    """Add the 0-based cell index of ``column`` (a binary search over the boundaries)."""
-    if len(splits) < 3:
-        return df.withColumn(out, F.lit(0))
-    cut = Bucketizer(splits=splits, inputCol=column, outputCol=out).transform(df)
-    return cut.withColumn(out, F.col(out).cast("int"))
-
-
-def _bound(index: str, splits: list[float]) -> str:
-    """SQL: the boundary at ``index`` (clamped), as a double (infinite at the ends)."""
-    edges = ", ".join(repr(v) if v not in (float("inf"), float("-inf")) else
-                      ("double('inf')" if v > 0 else "double('-inf')") for v in splits)
-    last = len(splits) - 1
-    return f"element_at(array({edges}), least(greatest({index}, 0), {last}) + 1)"
-
-
-def nearest_neighbour_votes(train: DataFrame, test: DataFrame, features, k: int = NEIGHBOURS, **grid) -> DataFrame:
-    """Exact k-NN majority vote of a binary label, equal points compared once.
-
-    Of training rows with equal features only the ``k`` smallest keys can be among
-    the ``k`` nearest, so the others are left out before they are shuffled.  Test
-    rows with equal features share one search.  ``grid`` goes to ``_grid_votes``.
+    Test rows with equal features share one search.  Every test row gets a row;
+    ``predicted`` is NULL where there is no distance to any training row.
     """
-    feats = list(features)
-    point = F.array(*(F.col(c).cast("double") for c in feats))
-    same = Window.partitionBy("_point").orderBy("blockgroup")
-    distinct = materialize(train.na.drop(subset=feats).withColumn("_point", point).withColumn("_place", F.row_number().over(same))
-                           .where(F.col("_place") <= k).select("blockgroup", "actual", *feats))
-    asked = test.withColumn("_point", point)
-    searches = materialize(asked.groupBy("_point").agg(F.min("blockgroup").alias("blockgroup")))
-    votes = _grid_votes(distinct, searches.select("blockgroup", F.lit(0).alias("actual"), *(
-        F.col("_point")[i].alias(c) for i, c in enumerate(feats))), feats, k, **grid)
-    answers = searches.join(votes.drop("actual"), "blockgroup").select("_point", "predicted")
-    return asked.join(answers, "_point").select("blockgroup", F.col("actual").cast("int").alias("actual"), "predicted")
-
-
-def _grid_votes(train: DataFrame, test: DataFrame, features, k: int,
-                grid_x: str = "income_median", grid_y: str = "pop_tot",
-                target: int = 64, growth: int = 4) -> DataFrame:
-    """Vote of the nearest training rows, by grid search with a distance check.
-
-    Training rows are bucketed on a grid over two features whose cell
-    boundaries are equal-count quantiles of the training rows, so dense
-    regions get narrow cells.  A test row compares only with training rows in
-    the 3 x 3 cells around it; its answer is final once its k-th distance is
-    below the distance to the edge of that block, because every unseen row is
-    farther than that edge, or once the block holds every training row.
-    Unfinished rows retry on a grid with ``growth`` times fewer cells per
-    side, ending with a single cell.  Work per round is test rows x nearby
-    training rows.  Distance ties go to the smaller key.  Every test row gets a
-    row; ``predicted`` is NULL where there is no distance to any training row.
-    """
-    feats = list(features)
-    n_train = train.count()
-    if not n_train:
-        return test.select("blockgroup", F.col("actual").cast("int").alias("actual"),
-                           F.lit(None).cast("int").alias("predicted"))
-    bins = max(1, int(round((9.0 * n_train / target) ** 0.5)))
-    xs = _equal_count_splits(train, grid_x, bins)
-    ys = _equal_count_splits(train, grid_y, bins)
-    xi, yi = feats.index(grid_x), feats.index(grid_y)
-    tr = train.select(F.col("blockgroup").alias("_tk"), F.col("actual").alias("_tl"),
-                      *[F.col(c).cast("double").alias(f"_t{i}") for i, c in enumerate(feats)])
-    query_cols = ["blockgroup", "actual"] + [f"_q{i}" for i in range(len(feats))]
-    pending = test.select("blockgroup", "actual",
-                          *[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(feats)])
-    offsets = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})"
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1))
-    d2 = " + ".join(f"pow(_q{i} - _t{i}, 2)" for i in range(len(feats)))
-    done = []
-    while True:
-        trc = _cells(_cells(tr, f"_t{xi}", xs, "_cx"), f"_t{yi}", ys, "_cy")
-        qc = _cells(_cells(pending, f"_q{xi}", xs, "_qx"), f"_q{yi}", ys, "_qy")
-        # Distance from the query to the edge of its 3 x 3 block of cells.
-        edge = (f"least(_q{xi} - {_bound('_qx - 1', xs)}, {_bound('_qx + 2', xs)} - _q{xi}, "
-                f"_q{yi} - {_bound('_qy - 1', ys)}, {_bound('_qy + 2', ys)} - _q{yi})")
-        qc = qc.selectExpr("*", f"{edge} AS _edge")
-        probes = qc.selectExpr("*", f"inline(array({offsets}))").selectExpr(
-            "*", "_qx + dx AS _cx", "_qy + dy AS _cy")
-        ranked = probes.join(trc, ["_cx", "_cy"]).selectExpr(
-            "blockgroup", "_edge", "_tk", "_tl", f"{d2} AS _d2").where("_d2 IS NOT NULL")
-        w = Window.partitionBy("blockgroup").orderBy("_d2", "_tk")
-        top = (ranked.withColumn("_r", F.row_number().over(w))
-               .withColumn("_seen", F.count(F.lit(1)).over(Window.partitionBy("blockgroup")))
-               .where(F.col("_r") <= k))
-        votes = top.groupBy("blockgroup").agg(
-            F.count(F.lit(1)).alias("_m"), F.sum("_tl").alias("_pos"),
-            F.max("_d2").alias("_kth"), F.first("_edge").alias("_edge"),
-            F.first("_seen").alias("_seen"))
-        final = (F.col("_seen") >= F.lit(int(n_train))) | (
-            (F.col("_m") >= F.lit(min(k, int(n_train))))
-            & (F.col("_kth") < F.col("_edge") * F.col("_edge")))
-        # Queries whose block held no training row stay pending.
-        state = materialize(pending.join(votes, "blockgroup", "left")
-                            .withColumn("_final", F.coalesce(final, F.lit(False))))
-        done.append(state.where("_final").select(
-            "blockgroup", "actual",
-            F.when(F.col("_pos") >= (k // 2 + 1), 1).otherwise(0).alias("predicted")))
-        pending = state.where(~F.col("_final")).select(*query_cols)
-        if pending.isEmpty():
-            break
-        if len(xs) <= 2 and len(ys) <= 2:
-            # One cell holds every training row; what is left has no distance to any.
-            done.append(pending.select("blockgroup", "actual", F.lit(None).cast("int").alias("predicted")))
-            break
-        xs, ys = _coarser(xs, growth), _coarser(ys, growth)
-    result = reduce(lambda a, b: a.unionByName(b), done)
-    return result.select("blockgroup", F.col("actual").cast("int").alias("actual"),
-                         F.col("predicted").cast("int").alias("predicted"))
+    point = [F.col(c).cast("double").alias(c) for c in features]
+    near = nearest_rows(test.select(*point), train.select(F.col("blockgroup").alias("name"), "actual", *point), features, k)
+    votes = near.groupBy("a").agg((F.sum("p.actual") >= k // 2 + 1).cast("int").alias("predicted"))
+    return test.withColumn("a", F.struct(*point)).join(votes, "a", "left").select(
+        "blockgroup", F.col("actual").cast("int").alias("actual"), "predicted")
 
 
 # Jobs of (spark, base_dir).
