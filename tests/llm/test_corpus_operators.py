@@ -333,3 +333,18 @@ def test_line_field_learns_junk_lines(spark):
     field = line_quality.train_on(frame, labels.where("doc_id < 300"))
     kept = line_quality.judge(frame.where("doc_id >= 300"), field).join(labels, "doc_id").collect()
     assert sum(r["kept"] == bool(r["quality"]) for r in kept) >= 95
+
+
+def test_single_junk_lines_in_good_texts_are_told():
+    # Invented texts, made up for the test: whole documents are good or junk, held-out ones mix both.
+    draw = random.Random(12)
+    good = lambda: _sentence(draw, 12).capitalize() + "."
+    junk = lambda: " | ".join(_sentence(draw, 1) for _ in range(4)) + " ### >>"
+    texts = ["\n".join((good if i % 2 else junk)() for _ in range(12)) for i in range(300)]
+    field = line_quality.train(pa.array(texts), np.arange(300) % 2)
+    mixed = [[good() for _ in range(12)] for _ in range(60)]
+    for i, lines in enumerate(mixed):
+        lines[i % 12] = junk()
+    found = line_quality.describe(next(text_arrays.slices(pa.array(["\n".join(lines) for lines in mixed]))))
+    kinds = field.decode(line_quality.line_features(found), np.arange(0, 721, 12)).reshape(60, 12)
+    assert (kinds == [[k != i % 12 for k in range(12)] for i in range(60)]).mean() > 0.98

@@ -7,8 +7,13 @@ content lines, unless a base rule rejects it first: fewer than 50 words, or more
 than half of the words in three-word runs that repeat within the text.
 
 The field is trained on labelled documents: lines of low-quality documents are
-examples of boilerplate, lines of good ones of content.  Null and empty texts
-have no words and fail the base rule; without both labels every line is content.
+examples of boilerplate, lines of good ones of content.  Since such a document never
+changes from one kind to the other, short runs of lines from all documents are also
+joined in a mixed order, so that single boilerplate lines in good texts are told.
+
+Null and empty texts have no words and fail the base rule; without both labels every
+line is content.  Repeated rows each get their own result, and texts of any length are
+read whole.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ MIN_CONTENT = 0.5
 MAX_LABELLED = 2000
 #: Lines per training sequence; longer documents give several.
 SEGMENT = 48
+#: Longest run of lines that stays together in the mixed sequences.
+MAX_RUN = 8
 
 
 def line_features(d: Description) -> np.ndarray:
@@ -132,10 +139,20 @@ def train(texts: pa.Array, good: np.ndarray) -> LineField:
         kinds.append(good[part.first_row + d.lines.text_of])
         base += len(own)
     if base:
-        field.fit(np.concatenate(features), np.append(np.concatenate(bounds), base), np.concatenate(kinds).astype(np.int64))
+        x, y, starts = np.concatenate(features), np.concatenate(kinds).astype(np.int64), np.concatenate(bounds)
+        lines = _mixed_runs(base)
+        field.fit(np.concatenate([x, x[lines]]), np.concatenate([starts, np.arange(base, 2 * base, SEGMENT), [2 * base]]),
+                  np.concatenate([y, y[lines]]))
     return field
 
 
+def _mixed_runs(n_lines: int) -> np.ndarray:
+    """All line numbers once, in runs of up to ``MAX_RUN`` neighbours, the runs in random order."""
+    draw = np.random.default_rng(7)
+    run = np.repeat(np.arange(n_lines), draw.integers(1, MAX_RUN + 1, n_lines))[:n_lines]
+    return np.argsort(draw.permutation(n_lines)[run], kind="stable")
+
+
 def train_on(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit on a bounded sample of labelled documents: (doc_id, text) and (doc_id, quality)."""
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
