@@ -251,6 +251,30 @@ def test_archive_gives_every_record_back(spark, tmp_path):
     assert payloads.count() == 4
 
 
+def test_damaged_payloads_end_the_job(spark, tmp_path):
+    # Invented records, made up for the test: one without a digest, one whose payload was changed afterwards.
+    http = "HTTP/1.1 200 OK\r\n\r\nbody"
+    record = lambda i, more: f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:{i}>\r\n{more}Content-Length: {len(http)}\r\n\r\n{http}\r\n\r\n"
+    (tmp_path / "part-1").write_bytes(record(1, "").encode())
+    headers, payloads = warc_store.content_store(warc_store.read_warc(spark, str(tmp_path)))
+    assert [(r["id"], bytes(r["payload"]), r["digest"]) for r in warc_store.restore(headers, payloads).collect()] == [
+        (1, b"body", hashlib.sha256(b"body").hexdigest())]
+    (tmp_path / "part-2").write_bytes(record(2, "WARC-Payload-Digest: sha256:" + "0" * 64 + "\r\n").encode())
+    _, payloads = warc_store.content_store(warc_store.read_warc(spark, str(tmp_path)))
+    with pytest.raises(Exception, match="Damaged archive"):
+        payloads.collect()
+
+
+def test_found_credentials_are_not_given_away(spark, tmp_path):
+    # An invented value, made up for the test.
+    value = hashlib.sha1(b"made up").hexdigest()
+    rows = [(i, f"order {i} token = \"{value}\" end" if i % 2 else f"order number {10**16 + i * 7919} was sent", "a") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_scan.document_secrets(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 60, 2)) and all(value not in str(r) for r in found)
+    assert {(r["value_sha256"], r["preview"], r["n_chars"]) for r in found} == {(hashlib.sha256(value.encode()).hexdigest(), value[:4] + "...", 40)}
+
+
 def test_counts_of_lines_and_repeats(texts, docs):
     more = ["# a b\n# a b\n\nx y z x y z", *texts]
     frame = docs.sparkSession.createDataFrame(list(enumerate(more)), "doc_id long, text string")

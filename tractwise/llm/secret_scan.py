@@ -177,11 +177,17 @@ def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None, text: str =
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Credentials found in the documents, one row per document and value."""
+    """Credentials found in the documents, one row per document and value.
+
+    The value itself is not given away: its digest tells equal ones apart, and its
+    first characters, at most a quarter of it, help to find it.
+    """
     docs = read_table(spark, base_dir, "documents")
     found = find_secrets(docs)
     holders = docs.where(F.col("text").rlike(CANDIDATE)).select(
         "doc_id", F.sha2("text", 256).alias("text_key"), F.col("source").alias("path"))
     return (holders.join(found.withColumnRenamed("path", "found_path"), "text_key")
             .where(F.col("path").eqNullSafe(F.col("found_path")))
-            .select("doc_id", "value", "start", "probability"))
+            .select("doc_id", F.sha2("value", 256).alias("value_sha256"),
+                    F.expr("concat(left(value, least(4, length(value) div 4)), '...')").alias("preview"),
+                    F.length("value").alias("n_chars"), "start", "probability"))

@@ -121,11 +121,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def content_store(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into (headers, payloads): every payload once, under its checked digest."""
-    records = saved(records, "warc-records")
+    """Split records into (headers, payloads): every payload once, under its checked digest.
+
+    A payload that doesn't match the digest in its header ends the job, since the archive
+    is damaged.  Records without a digest get that of their payload.
+    """
+    found = F.sha2("payload", 256)
+    records = saved(records.withColumn("digest", F.coalesce("digest", found)), "warc-records")
+    damaged = F.raise_error(F.concat(F.lit("Damaged archive: a payload doesn't match its digest "), "digest"))
     payloads = (records.where("payload IS NOT NULL")
-                .where(F.sha2("payload", 256) == F.col("digest"))
-                .select("digest", "payload").distinct())
+                .select("digest", F.when(found == F.col("digest"), F.col("payload")).otherwise(damaged).alias("payload")).distinct())
     return records.drop("payload"), payloads
 
 
