@@ -33,6 +33,8 @@ HIDDEN = 8
 MAX_LABELLED = 3000
 #: Windows of those texts that train the network.
 MAX_WINDOWS = 40_000
+#: Windows per training step; few windows are cut into eight steps at least, or they would teach little.
+BATCH = 512
 FOLDS = 4
 MIN_TEXTS = 3
 MIN_WEIGHT = 0.25
@@ -184,7 +186,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
         mask[:, at[at >= 0]] = inside
         x[:, at[at >= 0]] = np.where(inside[..., None], inputs[np.minimum(place, len(inputs) - 1)], 0)
     network = gru.fit(gru.new_parameters(INPUTS, HIDDEN, seed=3), x, mask, label[order],
-                      epochs=max(4, min(40, 120_000 // len(order))), batch=512)
+                      epochs=max(4, min(40, 120_000 // len(order))), batch=min(BATCH, len(order) // 8 + 1))
     return Model(_input_weights(texts, toxic), network)
 
 
