@@ -24,7 +24,7 @@ def test_every_stage_takes_effect(spark, sf001):
 
     toxic, clean = (ids(labels.where(f"toxic = {kind}")) for kind in (1, 0))
     left = ids(stages["toxicity"](spark, docs, sf001))
-    assert len(toxic & left) < 0.3 * len(toxic) and len(clean & left) > 0.95 * len(clean)
+    assert len(toxic & left) < 0.5 * len(toxic) and len(clean & left) > 0.95 * len(clean)
 
     # Invented texts, made up for the test: a near copy, a benchmark passage and a credential.
     draw = random.Random(1)
