@@ -6,8 +6,11 @@ import hashlib
 import math
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -159,3 +162,20 @@ def test_search_without_documents_or_queries(docs):
     assert ranked_search.best_documents(docs.limit(0), items).count() == 0
     assert ranked_search.best_documents(docs, items.limit(0)).count() == 0
     assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_words_are_kept_in_a_new_python_process():
+    # A worker process that starts with the last step has loaded nothing but what the step itself imports.
+    code = """
+import sys
+import pyarrow as pa
+from tractwise.llm.repeated_passages import _kept
+print(next(_kept(pa.ipc.open_stream(sys.stdin.buffer)))["kept_text"][0])
+"""
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1], "row_key": [1], "text": [" ".join(map(str, range(60)))], "starts": [[0]]})
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, rows.schema) as stream:
+        stream.write_batch(rows)
+    done = subprocess.run([sys.executable, "-c", code], input=sent.getvalue().to_pybytes(), capture_output=True, timeout=120,
+                          cwd=Path(repeated_passages.__file__).parents[2])
+    assert done.stdout.decode().split() == [str(i) for i in range(50, 60)], done.stderr.decode()

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,7 +168,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, found in _exact_words(batch["text"]):
             own = batch.slice(part.first_row, part.n_texts)
             starts = own["starts"]
-            row = np.repeat(np.arange(part.n_texts), pa.compute.list_value_length(starts).fill_null(0).to_numpy())
+            row = np.repeat(np.arange(part.n_texts), pc.list_value_length(starts).fill_null(0).to_numpy())
             first = found.bounds[row] + starts.flatten().to_numpy()
             covers = np.bincount(first, minlength=len(found.hashes) + 1) - np.bincount(first + WINDOW, minlength=len(found.hashes) + 1)
             kept = np.cumsum(covers)[:-1] == 0
