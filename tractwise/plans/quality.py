@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.functions.brackets import bracket_label
 from tractwise.functions.values import COUNT_PATTERN, DECIMAL_PATTERN, pad_id
 from tractwise.operators.joins import align_on_key, prefix_columns
-from tractwise.session import new_run_dir
+from tractwise.session import materialize, new_run_dir
 from tractwise.sources.crosswalk import BLOCKGROUP_WIDTH, all_listed_blockgroups
 from tractwise.sources.survey import (KEY, area_rows, cell_columns, cells_long, data_rows,
                                       description_rows)
@@ -27,6 +27,8 @@ MEDIAN_TOKENS = ("-", "250,000+", "2,500-", "N")
 GEO_ID_PREFIX = "1500000US"
 BLOCKGROUP_PATTERN = "(?s)^[0-9]{12}(?!.)"
 COVERAGE_BASE_TABLE = "acs_sex_age"
+# Ids up to which the set-aside ones go to every task as a whole, about 10 MB.
+SENT_KEYS = 100_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -102,11 +104,12 @@ def quarantine(extract: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     ``bad_total`` (first estimate not a count, or for medians not a number or
     a known token).  Rows passed on are the stored rows, repeats included.
     """
-    cols = extract.columns
-    # Copies are counted by a whole-row aggregation, combined map-side before the shuffle.
-    distinct = data_rows(extract).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
-    versions = distinct.groupBy(KEY).agg(F.count(F.lit(1)).alias("_versions"))
-    distinct = distinct.join(versions, KEY, "left")
+    # A digest stands for the whole row, so copies and versions are counted on narrow rows,
+    # combined map-side before the shuffle.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*extract.columns)), 256))
+    distinct = (data_rows(extract).groupBy(KEY, "geo_id", "hd01_vd01", digest.alias("_row"))
+                .agg(F.count(F.lit(1)).alias("n_copies"))
+                .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(KEY))))
     total = F.col("hd01_vd01")
     if name in MEDIAN_TABLES:
         total_ok = total.rlike(DECIMAL_PATTERN) | total.isin(*MEDIAN_TOKENS)
@@ -118,12 +121,13 @@ def quarantine(extract: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
               .when(F.col("_versions") > 1, F.lit("conflict"))
               .when(~F.coalesce(total_ok, F.lit(False)), F.lit("bad_total")))
     judged = distinct.withColumn("reason", reason)
-    set_aside = judged.where(F.col("reason").isNotNull()).select(
-        F.lit(name).alias("source_table"), F.col(KEY).alias("geo_id2"), "reason", "n_copies")
+    set_aside = materialize(judged.where(F.col("reason").isNotNull()).select(
+        F.lit(name).alias("source_table"), F.col(KEY).alias("geo_id2"), "reason", "n_copies"))
     # Whether a row is set aside depends only on its id: an id with two different
     # rows sets all of them aside, so the pass-through is an anti-join on the id.
-    aside_keys = judged.where(F.col("reason").isNotNull()).select(KEY).distinct()
-    passed = data_rows(extract).join(aside_keys, KEY, "left_anti")
+    aside_keys = set_aside.select(F.col("geo_id2").alias(KEY)).distinct()
+    few = set_aside.count() <= SENT_KEYS
+    passed = data_rows(extract).join(aside_keys.hint("broadcast" if few else "merge"), KEY, "left_anti")
     return passed, set_aside
 
 
@@ -209,8 +213,11 @@ def write_validated(extracts: dict[str, DataFrame], out_dir: str) -> DataFrame:
     split = {name: quarantine(df, name) for name, df in extracts.items()}
     for name, (passed, _) in split.items():
         passed.write.mode("overwrite").parquet(f"{out_dir}/passed/{name}")
-    _union([set_aside for _, set_aside in split.values()]).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return next(iter(extracts.values())).sparkSession.read.parquet(f"{out_dir}/quarantine")
+    spark = next(iter(extracts.values())).sparkSession
+    set_aside = _union([set_aside for _, set_aside in split.values()])
+    # Few rows in many small parts: as many files as tasks run at once will do.
+    set_aside.coalesce(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def survey_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
