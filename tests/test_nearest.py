@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tractwise.operators.nearest import nearest_point
+from tractwise.operators.nearest import nearest_point, nearest_rows
 from tractwise.operators.regression import least_squares
 from tractwise.plans.facilities import facility_locations, nearest_tract_tiers, school_broadband_tier
 from tractwise.plans.features import features_from
@@ -36,6 +37,23 @@ def test_nearest_point_equals_brute_force(spark):
         assert distance[int(row.name[1:])] == pytest.approx(distance.min(), abs=1e-6)
 
 
+def test_a_place_is_compared_with_few_points(spark):
+    measured = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def distance(a, p):
+        measured.add(1)
+        return (a.x - p.x) ** 2 + (a.y - p.y) ** 2
+
+    xy = np.random.default_rng(5).uniform(0, 1, (3000, 2))
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(xy)], "name int, x double, y double")
+    got = nearest_rows(points.select("x", "y"), points, "xy", 5, distance("a", "p")).select("a.x", "a.y", "p.name", "rank").collect()
+    assert measured.value < 15 * len(xy)
+    want = np.argsort(((xy[:, None] - xy[None]) ** 2).sum(2), axis=1)[:, :5]
+    name = {tuple(p): i for i, p in enumerate(xy)}
+    assert len(got) == want.size and all(want[name[r.x, r.y], r.rank - 1] == r.name for r in got)
+
+
 def test_tracts_of_odd_schools(spark):
     schools = spark.createDataFrame([("a", 10.0, 20.0), ("b", 10.0, 20.0), ("c", None, 20.0), ("d", 91.0, 0.0),
                                      ("e", math.nan, 0.0), ("f", -80.0, 0.0)], "school_url string, lat double, lng double")
