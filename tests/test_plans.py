@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tractwise.plans import facilities, features, quality, reports
+from tractwise.plans import facilities, features, profiles, quality, reports
 
 
 def plan(df) -> str:
@@ -31,7 +31,6 @@ def test_address_parsing_is_arrow_batched(spark, sf001):
 
 
 def test_demographic_joins_reuse_the_area_partitioning(spark, sf001):
-    from tractwise.plans import profiles
     saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
                                              "spark.sql.adaptive.enabled")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -44,3 +43,8 @@ def test_demographic_joins_reuse_the_area_partitioning(spark, sf001):
     exchanges = [line for line in text.splitlines() if "Exchange" in line]
     # One shuffle per extract, keyed by area; the four joins on the area add none.
     assert len(exchanges) == 5 and all("hashpartitioning(geo_id2" in line for line in exchanges)
+
+
+def test_age_cells_are_checked_by_one_expression(spark, sf001):
+    # One for the total and one for all the age cells, in place of one or two per cell.
+    assert plan(profiles.age_sex_profile(spark, sf001)).count("RLIKE") == 2

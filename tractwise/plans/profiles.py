@@ -64,9 +64,19 @@ def _all(conditions: list[str]) -> Column:
     return F.expr(" AND ".join(conditions))
 
 
+def _valid_or_null(cells: list[str]) -> str:
+    """SQL: every cell is NULL or a valid count; one test over an array keeps the generated code short."""
+    return f"forall(array({', '.join(cells)}), cell -> {valid_or_null_sql('cell')})"
+
+
+def _number(cell: str) -> str:
+    """SQL: a cell already found valid or NULL, as bigint."""
+    return f"try_cast({cell} AS BIGINT)"
+
+
 def _income_area_rows(brackets: DataFrame, min_households: int) -> DataFrame:
     ok = _all([valid_sql("hd01_vd01"), f"{count_sql('hd01_vd01')} > {min_households}"]
-              + [valid_or_null_sql(_cell(code)) for code, _ in FINE_INCOME_BRACKETS])
+              + [_valid_or_null([_cell(code) for code, _ in FINE_INCOME_BRACKETS])])
     return area_rows(brackets).where(ok)
 
 
@@ -75,16 +85,16 @@ def coarse_income_shares(brackets: DataFrame, min_households: int = MIN_HOUSEHOL
 
     A NULL bracket makes its bin NULL; an area with other invalid text drops.
     """
-    households = count_sql("hd01_vd01")
-    shares = [f"{share_sql(' + '.join(count_sql(_cell(c)) for c in codes), households)} AS {name}_p"
+    households = _number("hd01_vd01")
+    shares = [f"{share_sql(' + '.join(_number(_cell(c)) for c in codes), households)} AS {name}_p"
               for name, codes in COARSE_INCOME_BINS]
     return _income_area_rows(brackets, min_households).selectExpr("blockgroup", *shares)
 
 
 def fine_income_shares(brackets: DataFrame, min_households: int = MIN_HOUSEHOLDS) -> DataFrame:
     """Each of the 16 income brackets as a share of households, with the household count."""
-    households = count_sql("hd01_vd01")
-    shares = [f"{share_sql(count_sql(_cell(code)), households)} AS {name}_p"
+    households = _number("hd01_vd01")
+    shares = [f"{share_sql(_number(_cell(code)), households)} AS {name}_p"
               for code, name in FINE_INCOME_BRACKETS]
     return _income_area_rows(brackets, min_households).selectExpr(
         "blockgroup", f"{households} AS households", *shares)
@@ -124,11 +134,12 @@ def age_sex_shares(extract: DataFrame) -> DataFrame:
     total gives NULL shares.
     """
     cells = list(range(3, 26)) + list(range(27, 50))
-    ok = _all([valid_sql("hd01_vd01")] + [valid_or_null_sql(_cell(n)) for n in cells])
-    total = count_sql("hd01_vd01")
+    ok = _all([valid_sql("hd01_vd01")] + [_valid_or_null([_cell(n) for n in cells])])
+    total = _number("hd01_vd01")
 
     def bin_sum(lo: int, hi: int) -> str:
-        return " + ".join(f"coalesce({count_sql(_cell(n))}, 0)" for n in range(lo, hi + 1))
+        counts = ", ".join(_cell(n) for n in range(lo, hi + 1))
+        return f"aggregate(array({counts}), 0L, (sum, cell) -> sum + coalesce({_number('cell')}, 0L))"
 
     shares = ([f"{share_sql(bin_sum(lo, hi), total)} AS male_{b}_p" for b, lo, hi in AGE_BINS]
               + [f"{share_sql(bin_sum(lo + FEMALE_OFFSET, hi + FEMALE_OFFSET), total)} "
